@@ -107,13 +107,17 @@ def ancestor_ids(node_col: str) -> Column:
                   f"k -> shiftright({node_col}, k))")
 
 
-def rollup_counts(leaf_stats: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Class counts of every ancestor from per-leaf counts: a node's counts are the
-    sums over the leaves below it (ancestors of ``i`` are ``i >> k``)."""
+def rollup_sums(leaf_stats: DataFrame, value_cols: list[str], keys: list[str] | None = None) -> DataFrame:
+    """Sums of ``value_cols`` for every ancestor from per-leaf values: a node's value is
+    the sum over the leaves below it (ancestors of ``i`` are ``i >> k``)."""
     keys = keys or []
     up = leaf_stats.withColumn("node_id", F.explode(ancestor_ids("node_id")))
-    return up.groupBy(*keys, "node_id").agg(F.sum("n_pos").cast("long").alias("n_pos"),
-                                           F.sum("n_neg").cast("long").alias("n_neg"))
+    return up.groupBy(*keys, "node_id").agg(*[F.sum(c).cast("long").alias(c) for c in value_cols])
+
+
+def rollup_counts(leaf_stats: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Class counts ``n_pos, n_neg`` of every node from per-leaf counts."""
+    return rollup_sums(leaf_stats, ["n_pos", "n_neg"], keys)
 
 
 def node_report(nodes: DataFrame, counts: DataFrame, keys: list[str] | None = None) -> DataFrame:
