@@ -17,27 +17,41 @@ from pyspark.sql import functions as F
 _RANGE = "_eventide_range"
 
 
-def running_sum(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
-                value: str | None, out: str, num_ranges: int | None = None) -> DataFrame:
-    """Add ``out``: the inclusive running sum of ``value`` (or a running count when
-    ``value`` is None) within ``group_cols`` in ``order_cols`` order.
-
-    ``order_cols`` must order rows within a group totally (ties make the
-    running sum depend on the split).
+def running_sums(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence,
+                 sums: dict[str, str | None], num_ranges: int | None = None) -> DataFrame:
+    """Add one inclusive running sum per ``sums`` entry (output name -> summed column,
+    or None for a running row count) within ``group_cols`` in ``order_cols`` order.
+
+    ``order_cols`` (names or sort Columns such as ``F.col('x').desc()``) must
+    order rows within a group totally (ties make the running sum depend on the
+    split). All sums share one range partitioning and one offset table.
     """
     sort_cols = [*group_cols, *order_cols]
     ranged = (df.repartitionByRange(num_ranges, *sort_cols) if num_ranges
               else df.repartitionByRange(*sort_cols))
     ranged = ranged.withColumn(_RANGE, F.spark_partition_id())
-    amount = F.lit(1).cast("long") if value is None else F.col(value)
+    amounts = {out: (F.lit(1).cast("long") if v is None else F.col(v)) for out, v in sums.items()}
     w_local = (Window.partitionBy(_RANGE, *group_cols).orderBy(*order_cols)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = ranged.withColumn("_local", F.sum(amount).over(w_local))
-    sizes = ranged.groupBy(*group_cols, _RANGE).agg(F.sum(amount).alias("_size"))
+    local = ranged
+    for out, amount in amounts.items():
+        local = local.withColumn(f"_local_{out}", F.sum(amount).over(w_local))
+    sizes = ranged.groupBy(*group_cols, _RANGE).agg(
+        *[F.sum(a).alias(f"_size_{out}") for out, a in amounts.items()])
     w_before = (Window.partitionBy(*group_cols).orderBy(_RANGE)
                 .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(w_before), F.lit(0))) \
-        .drop("_size")
-    return (local.join(offsets, [*group_cols, _RANGE])
-            .withColumn(out, F.col("_local") + F.col("_offset"))
-            .drop(_RANGE, "_local", "_offset"))
+    offsets = sizes.select(*group_cols, _RANGE, *[
+        F.coalesce(F.sum(f"_size_{out}").over(w_before), F.lit(0)).alias(f"_offset_{out}")
+        for out in amounts])
+    joined = local.join(offsets, [*group_cols, _RANGE])
+    for out in amounts:
+        joined = joined.withColumn(out, F.col(f"_local_{out}") + F.col(f"_offset_{out}")) \
+            .drop(f"_local_{out}", f"_offset_{out}")
+    return joined.drop(_RANGE)
+
+
+def running_sum(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence,
+                value: str | None, out: str, num_ranges: int | None = None) -> DataFrame:
+    """Add ``out``: the inclusive running sum of ``value`` (or a running count when
+    ``value`` is None); see :func:`running_sums`."""
+    return running_sums(df, group_cols, order_cols, {out: value}, num_ranges)
