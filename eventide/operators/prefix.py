@@ -17,41 +17,59 @@ from pyspark.sql import functions as F
 _RANGE = "_eventide_range"
 
 
-def running_sums(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence,
-                 sums: dict[str, str | None], num_ranges: int | None = None) -> DataFrame:
-    """Add one inclusive running sum per ``sums`` entry (output name -> summed column,
-    or None for a running row count) within ``group_cols`` in ``order_cols`` order.
+def running_aggs(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence,
+                 specs: dict[str, tuple[str, str | None]], exclusive: bool = False,
+                 num_ranges: int | None = None) -> DataFrame:
+    """Add running aggregates within ``group_cols`` in ``order_cols`` order.
 
-    ``order_cols`` (names or sort Columns such as ``F.col('x').desc()``) must
-    order rows within a group totally (ties make the running sum depend on the
-    split). All sums share one range partitioning and one offset table.
+    ``specs`` maps an output name to ``("sum", column)``, ``("sum", None)`` (a row
+    count) or ``("max", column)``. With ``exclusive`` the current row is left out
+    (aggregates over strictly earlier rows; null when there are none).
+    ``order_cols`` (names or sort Columns such as ``F.col('x').desc()``) must order
+    rows within a group totally. All outputs share one range partitioning and one
+    small per-range offset table.
     """
     sort_cols = [*group_cols, *order_cols]
     ranged = (df.repartitionByRange(num_ranges, *sort_cols) if num_ranges
               else df.repartitionByRange(*sort_cols))
     ranged = ranged.withColumn(_RANGE, F.spark_partition_id())
-    amounts = {out: (F.lit(1).cast("long") if v is None else F.col(v)) for out, v in sums.items()}
+    fns = {"sum": F.sum, "max": F.max}
+    exprs = {out: (kind, F.lit(1).cast("long") if col is None else F.col(col))
+             for out, (kind, col) in specs.items()}
+    end = -1 if exclusive else Window.currentRow
     w_local = (Window.partitionBy(_RANGE, *group_cols).orderBy(*order_cols)
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+               .rowsBetween(Window.unboundedPreceding, end))
     local = ranged
-    for out, amount in amounts.items():
-        local = local.withColumn(f"_local_{out}", F.sum(amount).over(w_local))
+    for out, (kind, e) in exprs.items():
+        local = local.withColumn(f"_local_{out}", fns[kind](e).over(w_local))
     sizes = ranged.groupBy(*group_cols, _RANGE).agg(
-        *[F.sum(a).alias(f"_size_{out}") for out, a in amounts.items()])
+        *[fns[kind](e).alias(f"_part_{out}") for out, (kind, e) in exprs.items()])
     w_before = (Window.partitionBy(*group_cols).orderBy(_RANGE)
                 .rowsBetween(Window.unboundedPreceding, -1))
     offsets = sizes.select(*group_cols, _RANGE, *[
-        F.coalesce(F.sum(f"_size_{out}").over(w_before), F.lit(0)).alias(f"_offset_{out}")
-        for out in amounts])
+        fns[kind](f"_part_{out}").over(w_before).alias(f"_offset_{out}") for out, (kind, _) in exprs.items()])
     joined = local.join(offsets, [*group_cols, _RANGE])
-    for out in amounts:
-        joined = joined.withColumn(out, F.col(f"_local_{out}") + F.col(f"_offset_{out}")) \
-            .drop(f"_local_{out}", f"_offset_{out}")
+    for out, (kind, _) in exprs.items():
+        lo, off = F.col(f"_local_{out}"), F.col(f"_offset_{out}")
+        if kind == "sum":
+            value = F.coalesce(lo, F.lit(0)) + F.coalesce(off, F.lit(0))
+            if exclusive:
+                value = F.when(lo.isNull() & off.isNull(), F.lit(None)).otherwise(value)
+        else:
+            value = F.greatest(lo, off)
+        joined = joined.withColumn(out, value).drop(f"_local_{out}", f"_offset_{out}")
     return joined.drop(_RANGE)
 
 
+def running_sums(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence,
+                 sums: dict[str, str | None], num_ranges: int | None = None) -> DataFrame:
+    """Inclusive running sums (output name -> summed column, or None for a row count)."""
+    return running_aggs(df, group_cols, order_cols, {o: ("sum", c) for o, c in sums.items()},
+                        num_ranges=num_ranges)
+
+
 def running_sum(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence,
                 value: str | None, out: str, num_ranges: int | None = None) -> DataFrame:
     """Add ``out``: the inclusive running sum of ``value`` (or a running count when
-    ``value`` is None); see :func:`running_sums`."""
+    ``value`` is None); see :func:`running_aggs`."""
     return running_sums(df, group_cols, order_cols, {out: value}, num_ranges)
