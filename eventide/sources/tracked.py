@@ -55,3 +55,15 @@ def tenant_events(tracked: DataFrame, instance: str, company: str,
     if with_properties:
         out[-1] = F.map_from_entries(F.col("_first")["properties"]).alias("properties")
     return events.select("event_id", *out).withColumn("ts_us", micros("event_time"))
+
+
+def first_deliveries(tracked: DataFrame) -> DataFrame:
+    """One row per ``event_id``: the first delivery's columns, ``first_received_at`` and
+    ``deliveries`` (number of rows). A single partial/final aggregate on ``event_id``."""
+    cols = ["instance", "company", "customer_id", "event_type", "event_time"]
+    entries = F.array_sort(F.map_entries("properties")).alias("properties")
+    first = F.min(F.struct("received_at", *cols, entries)).alias("_first")
+    per = tracked.groupBy("event_id").agg(first, F.count(F.lit(1)).alias("deliveries"))
+    return per.select("event_id", *[F.col("_first")[c].alias(c) for c in cols],
+                      F.map_from_entries(F.col("_first")["properties"]).alias("properties"),
+                      F.col("_first")["received_at"].alias("first_received_at"), "deliveries")
