@@ -20,15 +20,15 @@ from eventide.functions.time import in_date_glob, micros
 ORDER_COLS = ["event_id"]
 
 
-def tenant_events(tracked: DataFrame, instance: str, company: str,
-                  types: Iterable[str] | None = None, date_glob: str | None = None,
-                  with_properties: bool = False, dedupe: bool = True) -> DataFrame:
-    """Events of one tenant, optionally limited to exact event types and a UTC date glob.
+TRACKED_EVENTS_SCHEMA = ("event_id long, instance string, company string, customer_id string, "
+                         "event_type string, event_time timestamp, received_at timestamp, "
+                         "properties map<string,string>")
 
-    Anonymous events (null ``customer_id``) are dropped. Types compare exactly,
-    so ``'Payment'`` is not ``'payment'``. Repeated deliveries of one
-    ``event_id`` become one event, the first to arrive.
-    """
+
+def tenant_rows(tracked: DataFrame, instance: str, company: str,
+                types: Iterable[str] | None = None, date_glob: str | None = None) -> DataFrame:
+    """Rows of one tenant with a customer id, optionally limited to exact event types and a
+    UTC date glob; deliveries are not yet collapsed."""
     cond = ((F.col("instance") == instance) & (F.col("company") == company)
             & F.col("customer_id").isNotNull())
     if types is not None:
@@ -37,10 +37,28 @@ def tenant_events(tracked: DataFrame, instance: str, company: str,
         cond = cond & F.col("event_type").isNotNull()
     if date_glob:
         cond = cond & in_date_glob(F.col("event_time"), date_glob)
+    return tracked.where(cond)
+
+
+def tenant_events(tracked: DataFrame, instance: str, company: str,
+                  types: Iterable[str] | None = None, date_glob: str | None = None,
+                  with_properties: bool = False, dedupe: bool = True) -> DataFrame:
+    """Events of one tenant, optionally limited to exact event types and a UTC date glob.
+
+    Anonymous events (null ``customer_id``) are dropped. Types compare exactly,
+    so ``'Payment'`` is not ``'payment'``. Repeated deliveries of one
+    ``event_id`` become one event, the first to arrive.
+    """
+    return first_events(tenant_rows(tracked, instance, company, types, date_glob),
+                        with_properties, dedupe)
+
+
+def first_events(rows: DataFrame, with_properties: bool = False, dedupe: bool = True) -> DataFrame:
+    """Rows in the timeline operators' form, one per ``event_id`` (the first delivery)."""
     cols = ["customer_id", "event_type", "event_time"]
     if with_properties:
         cols.append("properties")
-    events = tracked.where(cond)
+    events = rows
     if not dedupe:
         return events.select("event_id", *cols).withColumn("ts_us", micros("event_time"))
     # One row per event_id: the first delivery (earliest received_at, ties broken
