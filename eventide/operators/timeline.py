@@ -19,11 +19,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.time import MICROS_PER_DAY, MICROS_PER_SECOND, from_micros
 from eventide.operators.keyed_join import DEFAULT_ROWS_PER_TASK, join_per_key
+from eventide.operators.prefix import running_aggs
 
 #: Event types that only give churn context and never yield churn features.
 CHURN_CONTEXT_TYPES = ("campaign", "Nightly")
@@ -164,27 +165,13 @@ def customer_timeline(events: DataFrame, order_cols: Sequence[str],
                       num_ranges: int | None = None) -> DataFrame:
     """Add ``pos``: each event's 1-based position among its customer's events in time order.
 
-    The events are range-partitioned on ``(customer_id, ts, order columns)``,
-    so one customer's events may span several partitions; positions are the
-    local rank plus the customer's row count in earlier ranges. No task ever
-    holds more than one range, however heavy a customer is.
+    A running count over range-partitioned ``(customer_id, ts, order columns)``
+    (see :mod:`eventide.operators.prefix`): one customer's events may span
+    several tasks, however heavy the customer is.
     """
-    sort_cols = ["customer_id", "ts_us", *order_cols]
-    ranged = events.repartitionByRange(num_ranges, *sort_cols) if num_ranges else \
-        events.repartitionByRange(*sort_cols)
-    ranged = ranged.withColumn("_range", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(
-            Window.partitionBy("_range", "customer_id").orderBy("ts_us", *order_cols)))
-    sizes = ranged.groupBy("customer_id", "_range").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(
-            Window.partitionBy("customer_id").orderBy("_range")
-            .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).drop("_n")
-    return (local.join(offsets, ["customer_id", "_range"])
-            .withColumn("pos", (F.col("_local") + F.col("_offset")).cast("long"))
-            .drop("_range", "_local", "_offset"))
+    out = running_aggs(events, ["customer_id"], ["ts_us", *order_cols], {"pos": ("sum", None)},
+                       num_ranges=num_ranges)
+    return out.withColumn("pos", F.col("pos").cast("long"))
 
 
 # --------------------------------------------------------------------------- features

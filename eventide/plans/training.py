@@ -114,21 +114,30 @@ def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.logistic_weights(spark, models.fit_logistic_regression(train, names), names)
 
 
-def segment_tree_report(spark: SparkSession, table: DataFrame, label_col, features: list[str],
-                        out_dir: str, cap: int = sampling.DEFAULT_CLASS_CAP,
-                        age_prefixes=("last_", "first_", "dLast_", "dFirst_")) -> DataFrame:
-    """Sample, split, fit and report: ``node_id, parent_id, feature, threshold, prediction,
-    rule, n_pos, n_neg`` over the training half. Writes the sample, the model and the report
-    under ``out_dir`` and returns the written report."""
+def fit_segment_tree(spark: SparkSession, table: DataFrame, label_col, features: list[str],
+                     out_dir: str, cap: int = sampling.DEFAULT_CLASS_CAP,
+                     age_prefixes=("last_", "first_", "dLast_", "dFirst_")):
+    """Sample, split and fit: returns ``(sample, nodes)``. The sample (with its ``split``)
+    is written under ``out_dir`` and read back; the model is saved there too."""
     filled = table.select("customer_id", label_col.alias("label"),
                           *sampling.fill_features(features, age_prefixes=age_prefixes))
     sample = sampling.stratified_sample(filled, "customer_id", cap=cap) \
         .withColumn("split", sampling.split_column("customer_id"))
     sample.write.parquet(f"{out_dir}/sample")
-    train = spark.read.parquet(f"{out_dir}/sample").where(F.col("split") == "training")
-    model = models.fit_tree_classifier(train, features)
+    sample = spark.read.parquet(f"{out_dir}/sample")
+    model = models.fit_tree_classifier(sample.where(F.col("split") == "training"), features)
     model_path = models.save_model(model, f"{out_dir}/model")
-    nodes = models.tree_nodes_from_saved(spark, model_path, features)
+    return sample, models.tree_nodes_from_saved(spark, model_path, features)
+
+
+def segment_tree_report(spark: SparkSession, table: DataFrame, label_col, features: list[str],
+                        out_dir: str, cap: int = sampling.DEFAULT_CLASS_CAP,
+                        age_prefixes=("last_", "first_", "dLast_", "dFirst_")) -> DataFrame:
+    """Sample, split, fit and report: ``node_id, parent_id, feature, threshold, prediction,
+    rule, n_pos, n_neg`` over the training half. Writes the sample, the model and the report
+    under ``out_dir`` and returns the written report."""
+    sample, nodes = fit_segment_tree(spark, table, label_col, features, out_dir, cap, age_prefixes)
+    train = sample.where(F.col("split") == "training")
     node_df = models.nodes_frame(spark, nodes)
     leaf = trees.leaf_id(models.as_tree(nodes))
     counts = trees.rollup_counts(trees.leaf_counts(train, leaf, F.col("label")))
@@ -172,3 +181,22 @@ def churn_segment_report(spark: SparkSession, data_dir: str, out_dir: str | None
     report = segment_tree_report(spark, table, F.col("target_event"), names, f"{out_dir}/tree",
                                  age_prefixes=tuple(names))
     return report.drop("prediction")
+
+
+def segment_tree_quality(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Quality of the segment tree on both halves: rows are scored with their leaf's
+    positive rate among training rows, then ``split, rows, positives, auc, lift_x, lift_y``."""
+    from eventide.operators import metrics
+    out_dir = out_dir or new_run_dir(spark, "segment-tree-quality")
+    rows = _rows(spark, data_dir)
+    names = [c for c in feature_column_names(rows)
+             if c.startswith(("count_", "last_", "first_")) or c == "avg_payment_amount"]
+    sample, nodes = fit_segment_tree(spark, rows, sampling.binary_label(), names, out_dir)
+    leaf = trees.leaf_id(models.as_tree(nodes))
+    scored = sample.withColumn("node_id", leaf)
+    # One row per leaf (at most MAX_TREE_NODES), so the rates are broadcast.
+    rates = (scored.where(F.col("split") == "training").groupBy("node_id")
+             .agg((F.sum("label") / F.count(F.lit(1))).alias("score")))
+    scored = scored.join(F.broadcast(rates), "node_id", "left") \
+        .withColumn("score", F.coalesce("score", F.lit(0.0)))
+    return metrics.quality_report(scored, ["split"])

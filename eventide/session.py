@@ -54,12 +54,27 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point ``SparkContext`` checkpointing at the shared folder and return it."""
+    """The ``SparkContext`` checkpoint folder, pointed at the shared folder if none is set."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
     root = f"{shared_dir(spark)}/eventide-checkpoints"
     spark.sparkContext.setCheckpointDir(root)
     return root
 
 
+def cut_lineage(df):
+    """Materialise ``df`` as a reliable checkpoint in the shared folder and return it.
+
+    Used where a small intermediate result (a cumulative histogram, fitted
+    rules) is read many times by the rest of a plan: later stages read the
+    checkpoint instead of re-planning and re-running its lineage, and a lost
+    executor does not send the job back to the source tables.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` in a folder of Parquet tables."""
     return os.path.join(data_dir, f"{name}.parquet")

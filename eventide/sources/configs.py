@@ -63,8 +63,22 @@ def _parse_filter(text):
     return json.loads(text) if isinstance(text, str) else text
 
 
-def load_job_configs(spark: SparkSession, data_dir: str) -> dict[str, JobConfig]:
-    """All job definitions of ``data_dir``'s ``job_configs`` table, by ``config_id``."""
+_CACHE: dict[tuple[str, str], dict[str, JobConfig]] = {}
+
+
+def load_job_configs(spark: SparkSession, data_dir: str, refresh: bool = False) -> dict[str, JobConfig]:
+    """All job definitions of ``data_dir``'s ``job_configs`` table, by ``config_id``.
+
+    The table is read once per application and folder (``refresh`` re-reads it).
+    """
+    key = (spark.sparkContext.applicationId, data_dir)
+    if not refresh and key in _CACHE:
+        return dict(_CACHE[key])
+    _CACHE[key] = _read_configs(spark, data_dir)
+    return dict(_CACHE[key])
+
+
+def _read_configs(spark: SparkSession, data_dir: str) -> dict[str, JobConfig]:
     # as_of travels as epoch microseconds: collected timestamps would be
     # converted to the driver process's local zone.
     table = read_table(spark, data_dir, "job_configs")

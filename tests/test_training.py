@@ -115,3 +115,13 @@ def test_end_to_end_segment_reports(spark, sf001, job):
         if kids:
             assert r["n_pos"] == sum(k["n_pos"] for k in kids) and r["n_neg"] == sum(k["n_neg"] for k in kids)
     assert rep[1]["n_pos"] + rep[1]["n_neg"] > 0
+
+
+def test_segment_tree_quality(spark, sf001):
+    out = {r["split"]: r for r in jobs.segment_tree_quality(spark, sf001).collect()}
+    assert set(out) == {"training", "evaluation"}
+    for r in out.values():
+        assert 0.0 <= r["auc"] <= 1.0
+        assert r["lift_x"][0] == 0.0 and r["lift_x"][-1] == pytest.approx(100.0)
+        assert r["lift_y"][-1] == pytest.approx(1.0)
+    assert out["training"]["auc"] > 0.5
