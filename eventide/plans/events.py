@@ -87,7 +87,7 @@ WITH ev AS (
 entries AS (SELECT event_type, unnest(map_keys(properties)) AS prop, unnest(map_values(properties)) AS value FROM ev),
 counts AS (SELECT event_type, prop, value, count(*) AS n FROM entries GROUP BY ALL),
 ranked AS (
-  SELECT *, sum(n) OVER (PARTITION BY event_type, prop) AS events_with_prop,
+  SELECT *, (sum(n) OVER (PARTITION BY event_type, prop))::BIGINT AS events_with_prop,
          row_number() OVER (PARTITION BY event_type, prop ORDER BY n DESC, value ASC NULLS LAST) AS rank
   FROM counts
 )

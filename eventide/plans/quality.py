@@ -35,7 +35,7 @@ s AS (
   FROM model_scores WHERE score IS NOT NULL AND label IS NOT NULL GROUP BY ALL
 ),
 auc AS (
-  SELECT model_id, split, sum(pos) + sum(neg) AS rows, sum(pos) AS positives,
+  SELECT model_id, split, (sum(pos) + sum(neg))::BIGINT AS rows, sum(pos)::BIGINT AS positives,
          CASE WHEN sum(pos) > 0 AND sum(neg) > 0
               THEN sum(pos * (neg_below + neg / 2.0)) / (sum(pos) * sum(neg)) END AS auc
   FROM (SELECT *, coalesce(sum(neg) OVER (PARTITION BY model_id, split ORDER BY score

@@ -3,9 +3,6 @@
 import datetime as dt
 import tempfile
 
-import pytest
-from pyspark.sql import functions as F
-
 from eventide.operators import timeline as tl
 from eventide.sources.configs import JobConfig
 from eventide.sources.event_log import parse_lines
