@@ -58,13 +58,15 @@ def funnel_progress(events: DataFrame, steps: Sequence[str], within_us: int | No
     for i in range(2, len(steps) + 1):
         prev_end = F.when(F.col(f"valid_{i - 1}"), F.col("ts_us"))
         ev = ev.withColumn("_prev_end", prev_end)
+        # Every step reuses the first step's range partitioning.
         ev = running_aggs(ev, ["customer_id"], ["ts_us", *order_cols],
-                          {f"start_{i}": ("max", "_prev_end")}, exclusive=True).drop("_prev_end")
+                          {f"start_{i}": ("max", "_prev_end")}, exclusive=True,
+                          keep_ranges=True).drop("_prev_end")
         fits = F.col(f"start_{i}").isNotNull()
         if within_us is not None:
             fits = fits & (F.col("ts_us") - F.col(f"start_{i}") <= F.lit(within_us))
         ev = ev.withColumn(f"valid_{i}", (F.col("event_type") == steps[i - 1]) & fits)
-    return ev
+    return ev.drop(*[c for c in ev.columns if c.startswith("_eventide_range")])
 
 
 def funnel_completions(events: DataFrame, steps: Sequence[str], within_us: int | None,

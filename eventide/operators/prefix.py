@@ -19,7 +19,7 @@ _RANGE = "_eventide_range"
 
 def running_aggs(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence,
                  specs: dict[str, tuple[str, str | None]], exclusive: bool = False,
-                 num_ranges: int | None = None) -> DataFrame:
+                 num_ranges: int | None = None, keep_ranges: bool = False) -> DataFrame:
     """Add running aggregates within ``group_cols`` in ``order_cols`` order.
 
     ``specs`` maps an output name to ``("sum", column)``, ``("sum", None)`` (a row
@@ -28,11 +28,18 @@ def running_aggs(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence,
     ``order_cols`` (names or sort Columns such as ``F.col('x').desc()``) must order
     rows within a group totally. All outputs share one range partitioning and one
     small per-range offset table.
+
+    With ``keep_ranges`` the range id column stays in the output, and a later call
+    on that output reuses the ranges instead of range-partitioning again: only the
+    small offset table is shuffled then.
     """
-    sort_cols = [*group_cols, *order_cols]
-    ranged = (df.repartitionByRange(num_ranges, *sort_cols) if num_ranges
-              else df.repartitionByRange(*sort_cols))
-    ranged = ranged.withColumn(_RANGE, F.spark_partition_id())
+    if _RANGE in df.columns:
+        ranged = df
+    else:
+        sort_cols = [*group_cols, *order_cols]
+        ranged = (df.repartitionByRange(num_ranges, *sort_cols) if num_ranges
+                  else df.repartitionByRange(*sort_cols))
+        ranged = ranged.withColumn(_RANGE, F.spark_partition_id())
     fns = {"sum": F.sum, "max": F.max}
     exprs = {out: (kind, F.lit(1).cast("long") if col is None else F.col(col))
              for out, (kind, col) in specs.items()}
@@ -58,7 +65,7 @@ def running_aggs(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence,
         else:
             value = F.greatest(lo, off)
         joined = joined.withColumn(out, value).drop(f"_local_{out}", f"_offset_{out}")
-    return joined.drop(_RANGE)
+    return joined if keep_ranges else joined.drop(_RANGE)
 
 
 def running_sums(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence,
