@@ -134,19 +134,25 @@ def conversion_features_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def allowed_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per job and event of its allow-list (or target): whether the event yields features."""
+    """Per job and event of its allow-list (or target): whether the event yields features.
+
+    One scan of the event store for all jobs: rows are joined to a broadcast
+    table of (job, tenant, type) -- a few rows per job -- and each job's
+    deliveries of one event collapse to the first.
+    """
     from eventide.sources.configs import load_job_configs
-    tracked = read_table(spark, data_dir, "tracked_events")
-    parts = []
-    for cfg in load_job_configs(spark, data_dir).values():
-        ev = tenant_events(tracked, cfg.instance, cfg.company, cfg.read_types)
-        parts.append(ev.select(
-            F.lit(cfg.config_id).alias("config_id"), "event_id", "customer_id", "event_type",
-            (F.col("event_type") != cfg.target_event).alias("is_feature")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    from eventide.sources.tracked import first_events
+    configs = load_job_configs(spark, data_dir).values()
+    wanted = spark.createDataFrame(
+        [(c.config_id, c.instance, c.company, t, t != c.target_event) for c in configs for t in c.read_types],
+        "config_id string, instance string, company string, event_type string, is_feature boolean")
+    tracked = read_table(spark, data_dir, "tracked_events").where(F.col("customer_id").isNotNull())
+    rows = tracked.join(F.broadcast(wanted), ["instance", "company", "event_type"])
+    first = F.min(F.struct("received_at", "customer_id", "event_type", "event_time", "is_feature")).alias("_f")
+    per_event = rows.groupBy("config_id", "event_id").agg(first)
+    return per_event.select("config_id", "event_id", F.col("_f")["customer_id"].alias("customer_id"),
+                            F.col("_f")["event_type"].alias("event_type"),
+                            F.col("_f")["is_feature"].alias("is_feature"))
 
 
 def training_table_with_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
