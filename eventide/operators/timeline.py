@@ -281,3 +281,13 @@ def long_conversion_features(events: DataFrame, target_event: str, periods: Sequ
         for i, p in enumerate(periods)]))
     return per_type.select("customer_id", "target_event", "event_type", stacked,
                            "last_secs", "first_secs")
+
+
+def last_property_values(kept: DataFrame, order_cols: Sequence[str] = ("event_id",)) -> DataFrame:
+    """``customer_id, event_type, prop, value``: for each property name on a customer's kept
+    events of a type, its value on the newest such event (null values count)."""
+    entries = kept.where(F.col("properties").isNotNull()).select(
+        "customer_id", "event_type", "ts_us", *order_cols, F.explode("properties").alias("prop", "value"))
+    latest = F.max(F.struct("ts_us", *order_cols, "value")).alias("_latest")
+    return (entries.groupBy("customer_id", "event_type", "prop").agg(latest)
+            .select("customer_id", "event_type", "prop", F.col("_latest")["value"].alias("value")))

@@ -112,11 +112,7 @@ def last_property_values(spark: SparkSession, data_dir: str) -> DataFrame:
     _, events, anchors = _anchored(spark, data_dir)
     kept = tl.kept_history(events, anchors, ORDER_COLS) \
         .where(~F.col("event_type").isin(list(tl.CHURN_CONTEXT_TYPES)))
-    entries = kept.select("customer_id", "event_type", "ts_us", "event_id",
-                          F.explode("properties").alias("prop", "value"))
-    latest = F.max(F.struct("ts_us", "event_id", "value")).alias("_latest")
-    return (entries.groupBy("customer_id", "event_type", "prop").agg(latest)
-            .select("customer_id", "event_type", "prop", F.col("_latest")["value"].alias("value")))
+    return tl.last_property_values(kept, ORDER_COLS)
 
 
 def excluded_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,3 +104,12 @@ def test_customer_timeline_positions_survive_repartitioning(spark):
     pick = lambda df: sorted((r["event_id"], r["pos"]) for r in df.collect())
     assert pick(one) == pick(many)
     assert dict(pick(one))[12] == 3 and dict(pick(one))[6] == 6
+
+
+def test_last_property_value_is_the_newest_kept(spark):
+    ev = _events(spark, CHURN_ROWS, with_props=True)
+    anchors = tl.churn_anchors(ev, ["event_id"], as_of_us=20 * DAY)
+    kept = tl.kept_history(ev, anchors, ["event_id"]).where(F.col("event_type") == "login")
+    got = {(r["customer_id"], r["prop"]): r["value"] for r in tl.last_property_values(kept).collect()}
+    # p's logins at days 10, 14.5 and 16 carry x, y and z; day 16 is after the anchor.
+    assert got == {("p", "device"): "y"}
