@@ -96,6 +96,29 @@ def funnel_step_reach(events: DataFrame, steps: Sequence[str], within_us: int |
     return totals.select(rows)
 
 
+def funnel_step_gaps(events: DataFrame, steps: Sequence[str], within_us: int | None,
+                     order_cols: Sequence[str] = ("event_id",), accuracy: int = 10_000) -> DataFrame:
+    """``step, event_type, customers, median_gap_secs, p90_gap_secs`` for steps 2..k: for each
+    customer's first passing event of the step, the time since the step before it
+    (sketched quantiles, rank error ``1 / accuracy``)."""
+    prog = funnel_progress(events, steps, within_us, order_cols)
+    parts = []
+    for i in range(2, len(steps) + 1):
+        first = (prog.where(F.col(f"valid_{i}"))
+                 .groupBy("customer_id")
+                 .agg(F.min(F.struct("ts_us", *order_cols, F.col(f"start_{i}").alias("_s"))).alias("_f")))
+        gap = (F.col("_f")["ts_us"] - F.col("_f")["_s"]) / F.lit(1_000_000.0)
+        parts.append(first.agg(
+            F.count(F.lit(1)).alias("customers"),
+            F.percentile_approx(gap, 0.5, accuracy).alias("median_gap_secs"),
+            F.percentile_approx(gap, 0.9, accuracy).alias("p90_gap_secs"))
+            .select(F.lit(i).alias("step"), F.lit(steps[i - 1]).alias("event_type"), "*"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def did_funnel(events: DataFrame, steps: Sequence[str], within_us: int | None = None,
                order_cols: Sequence[str] = ("event_id",)) -> DataFrame:
     """``customer_id`` of customers passing the funnel (one step: did the event at all)."""

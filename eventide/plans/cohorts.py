@@ -80,6 +80,16 @@ def funnel_step_counts(spark: SparkSession, data_dir: str,
         .select(F.col("step").cast("int").alias("step"), "event_type", "customers")
 
 
+def funnel_step_timing(spark: SparkSession, data_dir: str,
+                       steps=("session_start", "app_action", "create_project", "first_dashboard_created"),
+                       within_days: int = 7) -> DataFrame:
+    """For each step of the product funnel after the first, how long customers took from the
+    step before (median and 90th percentile, in seconds) among those reaching it."""
+    return cohorts.funnel_step_gaps(_events(spark, data_dir), list(steps), within_days * DAY_US) \
+        .select(F.col("step").cast("int").alias("step"), "event_type", "customers",
+                "median_gap_secs", "p90_gap_secs")
+
+
 def cohort_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Membership of (did app_action AND NOT plan 'Free') OR (did first_dashboard_created)."""
     ev = _events(spark, data_dir)

@@ -200,3 +200,24 @@ def segment_tree_quality(spark: SparkSession, data_dir: str, out_dir: str | None
     scored = scored.join(F.broadcast(rates), "node_id", "left") \
         .withColumn("score", F.coalesce("score", F.lit(0.0)))
     return metrics.quality_report(scored, ["split"])
+
+
+def segment_holdout_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Class counts of both halves for every node of the segment tree, one row per node and
+    split: which segments hold up on rows the tree was not fitted on."""
+    out_dir = out_dir or new_run_dir(spark, "segment-holdout")
+    rows = _rows(spark, data_dir)
+    names = [c for c in feature_column_names(rows)
+             if c.startswith(("count_", "last_", "first_")) or c == "avg_payment_amount"]
+    sample, nodes = fit_segment_tree(spark, rows, sampling.binary_label(), names, out_dir)
+    node_df = models.nodes_frame(spark, nodes)
+    leaf = trees.leaf_id(models.as_tree(nodes))
+    per_leaf = sample.select("split", leaf.alias("node_id"), "label").groupBy("split", "node_id").agg(
+        F.sum("label").cast("long").alias("n_pos"),
+        (F.count(F.lit(1)) - F.sum("label")).cast("long").alias("n_neg"))
+    counts = trees.rollup_counts(per_leaf, ["split"])
+    # Every node appears once per half.
+    grid = node_df.withColumn("split", F.explode(F.array(F.lit("training"), F.lit("evaluation")))) \
+        .join(trees.path_rules(node_df), "node_id")
+    return trees.node_report(grid, counts, ["split"]).select(
+        "node_id", "parent_id", "feature", "threshold", "rule", "split", "n_pos", "n_neg")

@@ -54,3 +54,13 @@ def test_cohort_feature_table(spark, sf001):
     assert {"count_app_action_86400s", "last_app_action_secs"} <= set(table.columns)
     neg = table.where("last_app_action_secs < 0 OR first_app_action_secs < 0").count()
     assert neg == 0
+
+
+def test_funnel_step_timing(spark):
+    rows = [("u", 1, "a", 0), ("u", 2, "b", 2 * 3600 * 10**6), ("u", 3, "c", 3 * 3600 * 10**6),
+            ("v", 4, "a", 0), ("v", 5, "b", 4 * 3600 * 10**6)]
+    ev = spark.createDataFrame(rows, "customer_id string, event_id long, event_type string, ts_us long")
+    got = {r["step"]: r for r in cohorts.funnel_step_gaps(ev, ["a", "b", "c"], None).collect()}
+    assert got[2]["customers"] == 2 and got[3]["customers"] == 1
+    assert got[2]["median_gap_secs"] in (7200.0, 14400.0) and got[2]["p90_gap_secs"] == 14400.0
+    assert got[3]["median_gap_secs"] == 3600.0

@@ -125,3 +125,15 @@ def test_segment_tree_quality(spark, sf001):
         assert r["lift_x"][0] == 0.0 and r["lift_x"][-1] == pytest.approx(100.0)
         assert r["lift_y"][-1] == pytest.approx(1.0)
     assert out["training"]["auc"] > 0.5
+
+
+def test_segment_holdout_report(spark, sf001):
+    rep = jobs.segment_holdout_report(spark, sf001).collect()
+    by = {(r["node_id"], r["split"]): r for r in rep}
+    nodes = {r["node_id"] for r in rep}
+    assert all((n, s) in by for n in nodes for s in ("training", "evaluation"))
+    for (nid, split), r in by.items():
+        kids = [by[(c, split)] for c in (2 * nid, 2 * nid + 1) if (c, split) in by]
+        if kids:
+            assert r["n_pos"] == sum(k["n_pos"] for k in kids) and r["n_neg"] == sum(k["n_neg"] for k in kids)
+    assert by[(1, "evaluation")]["n_pos"] + by[(1, "evaluation")]["n_neg"] > 0
