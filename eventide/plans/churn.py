@@ -198,17 +198,15 @@ FROM kept GROUP BY customer_id
 """
 
 CHURN_DAY_COUNTS_SQL = "WITH " + CHURN_EVENTS_SQL + """,
-types AS (SELECT unnest(['login', 'session_start']) AS event_type),
-pairs AS (SELECT DISTINCT customer_id, t.event_type FROM kept, types t)
+pairs AS (SELECT DISTINCT customer_id, unnest(['login', 'session_start']) AS event_type FROM kept)
 SELECT p.customer_id, p.event_type, count(k.event_id) FILTER (WHERE k.days < 3) AS c3d
 FROM pairs p LEFT JOIN kept k ON k.customer_id = p.customer_id AND k.event_type = p.event_type
 GROUP BY p.customer_id, p.event_type
 """
 
 CHURN_MULTI_PERIOD_COUNTS_SQL = "WITH " + CHURN_EVENTS_SQL + """,
-types AS (SELECT unnest(['login', 'session_start']) AS event_type),
-periods AS (SELECT unnest([1, 3, 7, 28]) AS period_days),
-cells AS (SELECT DISTINCT customer_id, t.event_type, p.period_days FROM kept, types t, periods p)
+pairs AS (SELECT DISTINCT customer_id, unnest(['login', 'session_start']) AS event_type FROM kept),
+cells AS (SELECT *, unnest([1, 3, 7, 28]) AS period_days FROM pairs)
 SELECT c.customer_id, c.event_type, c.period_days,
        count(k.event_id) FILTER (WHERE k.days < c.period_days) AS n
 FROM cells c LEFT JOIN kept k ON k.customer_id = c.customer_id AND k.event_type = c.event_type

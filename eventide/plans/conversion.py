@@ -242,8 +242,7 @@ FROM kept WHERE event_type <> 'payment' GROUP BY customer_id, event_type
 """
 
 WINDOW_COUNTS_SQL = "WITH " + CONVERSION_EVENTS_SQL + """,
-types AS (SELECT unnest(['session_start', 'page_view', 'app_action']) AS event_type),
-pairs AS (SELECT DISTINCT customer_id, t.event_type FROM kept, types t)
+pairs AS (SELECT DISTINCT customer_id, unnest(['session_start', 'page_view', 'app_action']) AS event_type FROM kept)
 SELECT p.customer_id, p.event_type,
        count(k.event_id) FILTER (WHERE k.secs < 86400) AS count_86400s,
        count(k.event_id) AS count_all
@@ -325,11 +324,11 @@ kept AS (
   JOIN ranked x ON x.customer_id = a.customer_id AND x.pos = a.anchor_pos
   WHERE r.pos <= a.anchor_pos AND r.event_type <> 'Store - buy'
 ),
-periods AS (SELECT unnest([3600, 86400, 604800]) AS period_secs)
+windows AS (SELECT *, unnest([3600, 86400, 604800]) AS period_secs FROM kept)
 SELECT customer_id, any_value(target_event) AS target_event, event_type, period_secs,
        count(*) FILTER (WHERE secs < period_secs) AS count_in_period,
        min(secs) AS last_secs, max(secs) AS first_secs
-FROM kept, periods GROUP BY customer_id, event_type, period_secs
+FROM windows GROUP BY customer_id, event_type, period_secs
 """
 
 ALLOWED_EVENTS_SQL = """
