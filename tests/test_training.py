@@ -137,3 +137,13 @@ def test_segment_holdout_report(spark, sf001):
         if kids:
             assert r["n_pos"] == sum(k["n_pos"] for k in kids) and r["n_neg"] == sum(k["n_neg"] for k in kids)
     assert by[(1, "evaluation")]["n_pos"] + by[(1, "evaluation")]["n_neg"] > 0
+
+
+def test_tree_classifier_model_reloads(spark, sf001, tmp_path):
+    from pyspark.ml.classification import DecisionTreeClassificationModel
+    out = str(tmp_path / "tree")
+    nodes = jobs.tree_classifier(spark, sf001, out_dir=out)
+    model = DecisionTreeClassificationModel.load(f"{out}/model")
+    assert model.numNodes == nodes.count()
+    ids = {r["node_id"] for r in nodes.collect()}
+    assert all(n < 64 for n in ids) and 1 in ids
