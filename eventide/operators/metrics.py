@@ -50,8 +50,8 @@ def lift_points(scored: DataFrame, groups: Sequence[str], score: str = "score",
     cum = running_sums(counts, groups, order,
                        {"_rows_taken": "_rows", "_pos_taken": "pos", "point": None})
     totals = counts.groupBy(*groups).agg(F.sum("_rows").alias("_n"), F.sum("pos").alias("_p"))
-    # One row per group, broadcast: the number of groups is the number of model/split pairs.
-    pts = cum.join(F.broadcast(totals), list(groups))
+    # One row per group; adaptive execution broadcasts it when the groups are few.
+    pts = cum.join(totals, list(groups))
     base = F.col("_p") / F.col("_n")
     y = F.when(F.col("_p") > 0, (F.col("_pos_taken") / F.col("_rows_taken")) / base)
     points = pts.select(*groups, F.col("point").cast("int").alias("point"),

@@ -88,11 +88,6 @@ def leaf_prediction(tree: dict[int, Node], fill: Callable[[str], float] = defaul
     return _compile(tree, lambda n: F.lit(n.prediction).cast("double"), fill).cast("double")
 
 
-def binary_label(target: str = "target") -> Column:
-    """1 when the raw conversion count is at least 1, else 0 (null included)."""
-    return F.when(F.col(target) >= 1, 1).otherwise(0).cast("int")
-
-
 def leaf_counts(rows: DataFrame, leaf: Column, label: Column) -> DataFrame:
     """``node_id, n_pos, total, n_neg`` per leaf reached (a partial aggregate)."""
     return (rows.select(leaf.alias("node_id"), label.alias("_label"))
