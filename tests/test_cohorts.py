@@ -64,3 +64,13 @@ def test_funnel_step_timing(spark):
     assert got[2]["customers"] == 2 and got[3]["customers"] == 1
     assert got[2]["median_gap_secs"] in (7200.0, 14400.0) and got[2]["p90_gap_secs"] == 14400.0
     assert got[3]["median_gap_secs"] == 3600.0
+
+
+def test_cohort_segment_report_laws(spark, sf001):
+    rep = {r["node_id"]: r for r in jobs.cohort_segment_report(spark, sf001).collect()}
+    labels = jobs.cohort_label(spark, sf001)
+    assert rep[1]["n_pos"] + rep[1]["n_neg"] <= labels.count()
+    for nid, r in rep.items():
+        kids = [rep[c] for c in (2 * nid, 2 * nid + 1) if c in rep]
+        if kids:
+            assert r["n_pos"] == sum(k["n_pos"] for k in kids) and r["n_neg"] == sum(k["n_neg"] for k in kids)
