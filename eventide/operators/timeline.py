@@ -245,10 +245,12 @@ def churn_features(events: DataFrame, feature_types: Sequence[str], as_of_us: in
                    horizon_days: int = 7, periods_days: Sequence = (3,),
                    order_cols: Sequence[str] = ("event_id",), recency: bool = True,
                    context_types: Sequence[str] = CHURN_CONTEXT_TYPES,
-                   rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+                   rows_per_task: int = DEFAULT_ROWS_PER_TASK, activity: Column | None = None) -> DataFrame:
     """Wide churn features: ``customer_id, target_event, target_events_ts`` then, per
-    feature type, ``c<p>d_<t>`` and (with ``recency``) ``dLast_<t>``, ``dFirst_<t>_days``."""
-    anchors = churn_anchors(events, order_cols, as_of_us, horizon_days)
+    feature type, ``c<p>d_<t>`` and (with ``recency``) ``dLast_<t>``, ``dFirst_<t>_days``.
+    ``activity`` marks anchoring events (default: delivered campaigns, read from
+    ``properties``)."""
+    anchors = churn_anchors(events, order_cols, as_of_us, horizon_days, activity)
     joined = with_anchor(events, anchors, order_cols, rows_per_task)
     is_feature = F.col("kept") & ~F.col("event_type").isin(list(context_types))
     out = wide_features(joined, churn_feature_aggs(feature_types, periods_days, is_feature, recency))

@@ -25,11 +25,16 @@ def churn_feature_types(cfg: JobConfig) -> list[str]:
     return [t for t in cfg.allowed_events if t not in tl.CHURN_CONTEXT_TYPES]
 
 
-def _anchored(spark: SparkSession, data_dir: str, config_id: str = CHURN_CONFIG):
+def _anchored(spark: SparkSession, data_dir: str, config_id: str = CHURN_CONFIG,
+              with_properties: bool = False):
+    """Events of the job with an ``is_activity`` flag (read from the properties before
+    de-duplication, so maps only travel when asked for) and the churn anchors."""
     cfg = job_config(spark, data_dir, config_id)
     events = tenant_events(read_table(spark, data_dir, "tracked_events"), cfg.instance,
-                           cfg.company, cfg.read_types, cfg.date_glob, with_properties=True)
-    anchors = tl.churn_anchors(events, ORDER_COLS, cfg.as_of_us, cfg.horizon_days)
+                           cfg.company, cfg.read_types, cfg.date_glob, with_properties=with_properties,
+                           extra={"is_activity": tl.is_delivered_campaign()})
+    anchors = tl.churn_anchors(events, ORDER_COLS, cfg.as_of_us, cfg.horizon_days,
+                               activity=F.col("is_activity"))
     return cfg, events, anchors
 
 
@@ -66,14 +71,14 @@ def churn_features(spark: SparkSession, data_dir: str, config_id: str = CHURN_CO
     """Flagship churn job: label, anchor time, three-day counts, recency and tenure in days."""
     cfg, events, _ = _anchored(spark, data_dir, config_id)
     return tl.churn_features(events, churn_feature_types(cfg), cfg.as_of_us, cfg.horizon_days,
-                             (3,), ORDER_COLS)
+                             (3,), ORDER_COLS, activity=F.col("is_activity"))
 
 
 def churn_counts_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """The churn row without recency and tenure: label, anchor time and three-day counts."""
     cfg, events, _ = _anchored(spark, data_dir)
     return tl.churn_features(events, churn_feature_types(cfg), cfg.as_of_us, cfg.horizon_days,
-                             (3,), ORDER_COLS, recency=False)
+                             (3,), ORDER_COLS, recency=False, activity=F.col("is_activity"))
 
 
 def churn_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +114,7 @@ def churn_recency_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
 def last_property_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per anchored customer, feature type and property name: the value on the newest kept
     feature event of that type carrying the name (null values count)."""
-    _, events, anchors = _anchored(spark, data_dir)
+    _, events, anchors = _anchored(spark, data_dir, with_properties=True)
     kept = tl.kept_history(events, anchors, ORDER_COLS) \
         .where(~F.col("event_type").isin(list(tl.CHURN_CONTEXT_TYPES)))
     return tl.last_property_values(kept, ORDER_COLS)

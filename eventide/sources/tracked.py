@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.time import in_date_glob, micros
@@ -42,20 +42,29 @@ def tenant_rows(tracked: DataFrame, instance: str, company: str,
 
 def tenant_events(tracked: DataFrame, instance: str, company: str,
                   types: Iterable[str] | None = None, date_glob: str | None = None,
-                  with_properties: bool = False, dedupe: bool = True) -> DataFrame:
+                  with_properties: bool = False, dedupe: bool = True,
+                  extra: dict[str, Column] | None = None) -> DataFrame:
     """Events of one tenant, optionally limited to exact event types and a UTC date glob.
 
     Anonymous events (null ``customer_id``) are dropped. Types compare exactly,
     so ``'Payment'`` is not ``'payment'``. Repeated deliveries of one
     ``event_id`` become one event, the first to arrive.
+
+    ``extra`` adds columns computed per row before de-duplication (for example a
+    flag read from ``properties``), so only the value, not the source columns,
+    travels through the shuffle.
     """
     return first_events(tenant_rows(tracked, instance, company, types, date_glob),
-                        with_properties, dedupe)
+                        with_properties, dedupe, extra)
 
 
-def first_events(rows: DataFrame, with_properties: bool = False, dedupe: bool = True) -> DataFrame:
+def first_events(rows: DataFrame, with_properties: bool = False, dedupe: bool = True,
+                 extra: dict[str, Column] | None = None) -> DataFrame:
     """Rows in the timeline operators' form, one per ``event_id`` (the first delivery)."""
-    cols = ["customer_id", "event_type", "event_time"]
+    extra = extra or {}
+    if extra:
+        rows = rows.select("*", *[c.alias(name) for name, c in extra.items()])
+    cols = ["customer_id", "event_type", "event_time", *extra]
     if with_properties:
         cols.append("properties")
     events = rows
