@@ -84,3 +84,17 @@ def test_ingest_stream_keeps_every_valid_line_once(spark):
     assert spark_rows(got) == spark_rows(want)
     bad = {(r["file_path"], r["line_no"]): r["reason"] for r in ingest.quarantined_lines(spark, f"{work}/out").collect()}
     assert bad == {("f1", 2): "malformed", ("f2", 2): "not an add_event envelope"}
+
+
+def test_arrival_without_job_rows_changes_nothing(spark):
+    work = tempfile.mkdtemp(prefix="eventide-stream-", dir="/tmp")
+    # Made-up rows of another tenant only, then one row of the job's tenant.
+    foreign = [(90, "EU2", "other", "z", "payment", _t(1), _t(1), {})]
+    mine = [(91, "EU1", "acme", "a", "session_start", _t(2), _t(2), {})]
+    for i, rows in enumerate([foreign, mine]):
+        spark.createDataFrame(rows, TRACKED_EVENTS_SCHEMA).coalesce(1).write.parquet(f"{work}/src/arrival-{i}")
+        q = jobs.start_conversion_stream(spark, f"{work}/src/*", f"{work}/table", f"{work}/ckpt", CFG)
+        q.awaitTermination()
+        q.stop()
+    got = jobs.conversion_table(spark, f"{work}/table", CFG).collect()
+    assert [r["customer_id"] for r in got] == ["a"]
