@@ -3,6 +3,8 @@
 import datetime as dt
 import tempfile
 
+import pytest
+
 from eventide.operators import timeline as tl
 from eventide.sources.configs import JobConfig
 from eventide.sources.event_log import parse_lines
@@ -38,9 +40,11 @@ def _rows(batch):
     return [(eid, "EU1", "acme", cust, typ, _t(h), _t(a), props) for eid, cust, typ, h, a, props in batch]
 
 
-def _run(spark, start_fn, table_fn, cfg):
+def _run(spark, start_fn, table_fn, cfg, compact_fn=None):
     work = tempfile.mkdtemp(prefix="eventide-stream-", dir="/tmp")
     for i, batch in enumerate(ARRIVALS):
+        if compact_fn is not None and i == 2:
+            compact_fn(spark, f"{work}/table", cfg)
         spark.createDataFrame(_rows(batch), TRACKED_EVENTS_SCHEMA).coalesce(1) \
             .write.parquet(f"{work}/src/arrival-{i}")
         # Each arrival is processed by a fresh start from the same checkpoint.
@@ -51,8 +55,10 @@ def _run(spark, start_fn, table_fn, cfg):
     return table_fn(spark, f"{work}/table", cfg), every
 
 
-def test_conversion_stream_equals_batch(spark):
-    got, every = _run(spark, jobs.start_conversion_stream, jobs.conversion_table, CFG)
+@pytest.mark.parametrize("compact", [False, True])
+def test_conversion_stream_equals_batch(spark, compact):
+    got, every = _run(spark, jobs.start_conversion_stream, jobs.conversion_table, CFG,
+                      jobs.compact_conversion_table if compact else None)
     ev = tenant_events(every, "EU1", "acme", CFG.read_types, CFG.date_glob)
     want = tl.conversion_features(ev, "payment", CFG.feature_types, CFG.periods, ORDER_COLS)
     assert spark_rows(got) == spark_rows(want.select(*got.columns))
