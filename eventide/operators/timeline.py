@@ -63,17 +63,23 @@ def _packable(events: DataFrame, order_cols: Sequence[str]) -> bool:
 
 # --------------------------------------------------------------------------- anchors
 
-def conversion_anchors(events: DataFrame, target_event: str, order_cols: Sequence[str],
+def target_condition(target) -> Column:
+    """The target as a condition: an event type name, or any boolean Column."""
+    return F.col("event_type") == target if isinstance(target, str) else target
+
+
+def conversion_anchors(events: DataFrame, target_event, order_cols: Sequence[str],
                        as_of_us: int | None = None) -> DataFrame:
     """One row per customer: ``customer_id, target_event, anchor_us, anchor_key, n_rows``.
 
+    ``target_event`` is a type name or a condition on the event row.
     ``anchor_key`` is the anchor event's ``(ts_us, order columns)``; it is null
     when a non-converter is anchored at ``as_of_us`` (then everything up to that
     instant is kept).
     """
     packed = _packable(events, order_cols)
     key = _key(order_cols, packed)
-    is_target = F.col("event_type") == target_event
+    is_target = F.coalesce(target_condition(target_event), F.lit(False))
     agg = events.groupBy("customer_id").agg(
         F.min(F.when(is_target, key)).alias("_first_target"),
         F.min(F.when(is_target, F.col("ts_us"))).alias("_first_target_us"),
@@ -225,15 +231,16 @@ def wide_features(joined: DataFrame, aggs: list[Column]) -> DataFrame:
             .drop("_anchor_us"))
 
 
-def conversion_features(events: DataFrame, target_event: str, feature_types: Sequence[str],
+def conversion_features(events: DataFrame, target_event, feature_types: Sequence[str],
                         periods: Sequence = (86400,), order_cols: Sequence[str] = ("event_id",),
                         as_of_us: int | None = None,
                         rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
     """Wide conversion features: ``customer_id, target_event, target_events_ts`` then,
-    per feature type, the window counts, ``last_<t>_secs`` and ``first_<t>_secs``."""
+    per feature type, the window counts, ``last_<t>_secs`` and ``first_<t>_secs``.
+    Target events (a type name or a condition) give no features."""
     anchors = conversion_anchors(events, target_event, order_cols, as_of_us)
     joined = with_anchor(events, anchors, order_cols, rows_per_task)
-    is_feature = F.col("kept") & (F.col("event_type") != target_event)
+    is_feature = F.col("kept") & ~F.coalesce(target_condition(target_event), F.lit(False))
     out = wide_features(joined, conversion_feature_aggs(feature_types, periods, is_feature))
     cols = ["customer_id", "target_event", "target_events_ts"]
     for t in feature_types:
