@@ -131,7 +131,7 @@ def excluded_events(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("feature", F.col("kept") - F.col("excluded")))
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- DuckDB statement of the results
 
 #: Distinct events of config churn-orbit, each customer's anchor (latest campaign
 #: with status exactly 'delivered') and the kept events with their age in days.

@@ -158,7 +158,7 @@ def cohort_segment_report(spark: SparkSession, data_dir: str, out_dir: str | Non
         .drop("prediction")
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- DuckDB statement of the results
 
 _KELPIE_EVENTS_SQL = """
 ev AS (

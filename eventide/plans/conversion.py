@@ -162,7 +162,7 @@ def training_table_with_attributes(spark: SparkSession, data_dir: str) -> DataFr
     return feats.join(profiles, "customer_id", "left")
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- DuckDB statement of the results
 
 #: Distinct events of config conv-kelpie with their time in microseconds and
 #: their position in each customer's (time, event id) order.

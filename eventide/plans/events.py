@@ -56,7 +56,7 @@ def property_value_profile(spark: SparkSession, data_dir: str, top: int = 5) ->
         "event_type", "prop", "events_with_prop", F.col("rank").cast("int").alias("rank"), "value", "n")
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- DuckDB statement of the results
 
 _FIRST_DELIVERY_ORDER = ("received_at, instance NULLS FIRST, company NULLS FIRST, customer_id NULLS FIRST, "
                          "event_type NULLS FIRST, event_time NULLS FIRST")

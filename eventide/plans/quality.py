@@ -26,7 +26,7 @@ def model_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.quality_report(read_table(spark, data_dir, "model_scores"), GROUPS)
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- DuckDB statement of the results
 
 _SCORE_COUNTS_SQL = """
 s AS (
