@@ -48,6 +48,7 @@ def fit_tree_regressor(train: DataFrame, features: Sequence[str], label: str = "
 
 def fit_logistic_regression(train: DataFrame, features: Sequence[str], label: str = "label",
                             max_iter: int = 5, reg_param: float = 0.01):
+    """A logistic regression on the labelled feature columns."""
     lr = LogisticRegression(featuresCol="features", labelCol=label, maxIter=max_iter, regParam=reg_param)
     return lr.fit(assemble(train, features).withColumn(label, F.col(label).cast("double")))
 
@@ -60,6 +61,7 @@ def logistic_weights(spark: SparkSession, model, features: Sequence[str]) -> Dat
 
 
 def save_model(model, path: str) -> str:
+    """Save a fitted model so it can be reloaded; returns the path."""
     model.write().save(path)
     return path
 
@@ -94,10 +96,12 @@ def tree_nodes_from_saved(spark: SparkSession, model_path: str, features: Sequen
 
 
 def nodes_frame(spark: SparkSession, nodes: list[dict]) -> DataFrame:
+    """A node list as a node-table DataFrame."""
     return spark.createDataFrame(
         [(n["node_id"], n["parent_id"], n["feature"], n["threshold"], n["prediction"]) for n in nodes],
         NODE_SCHEMA)
 
 
 def as_tree(nodes: list[dict]) -> dict[int, Node]:
+    """A node list in the form the router compiles."""
     return {n["node_id"]: Node(n["node_id"], n["feature"], n["threshold"], n["prediction"]) for n in nodes}

@@ -65,10 +65,12 @@ def top_values(counts: DataFrame, k: int = TOP_K, group: Sequence[str] = ("colum
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
+    """Columns of numeric type, in table order."""
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
 
 
 def string_columns(df: DataFrame) -> list[str]:
+    """Columns of text type, in table order."""
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
 
 

@@ -61,6 +61,7 @@ def default_fill(feature: str) -> float:
 
 
 def feature_value(feature: str, fill: Callable[[str], float] = default_fill) -> Column:
+    """A feature column as a double, missing values filled."""
     return F.coalesce(F.col(f"`{feature}`").cast("double"), F.lit(fill(feature)))
 
 

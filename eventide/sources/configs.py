@@ -32,6 +32,7 @@ class JobConfig:
 
     @property
     def as_of(self) -> _dt.datetime:
+    """The as-of instant as a UTC datetime."""
         return _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc) + _dt.timedelta(microseconds=self.as_of_us)
 
     @property
