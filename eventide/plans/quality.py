@@ -55,7 +55,7 @@ pts AS (
 lift AS (
   SELECT DISTINCT model_id, split, 0 AS point, 0.0::DOUBLE AS x, 0.0::DOUBLE AS y FROM s
   UNION ALL
-  SELECT model_id, split, point, 100.0 * rows_taken / n,
+  SELECT model_id, split, point, 100.0::DOUBLE * rows_taken / n,
          CASE WHEN p > 0 THEN (pos_taken / rows_taken) / (p / n) END
   FROM pts
 )
