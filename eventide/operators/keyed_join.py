@@ -47,11 +47,13 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, count_col: str,
     de-duplication within a key stays local).
     """
     hot = F.broadcast(hot_keys(per_key, key, count_col, rows_per_task, max_hot_keys))
-    n_salt = F.coalesce(F.col(_N_SALT), F.lit(1))
     salted_rows = (rows.join(hot, key, "left")
-                   .withColumn(_SALT, F.pmod(F.xxhash64(*spread_cols), n_salt).cast("int"))
-                   .drop(_N_SALT))
-    salted_keys = (per_key.join(hot, key, "left")
-                   .withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salt - 1)))
+                   .withColumn(_SALT, F.pmod(F.xxhash64(*spread_cols),
+                                             F.coalesce(F.col(_N_SALT), F.lit(1))).cast("int"))
                    .drop(_N_SALT))
+    # The per-key side derives its salt count from its own row count. A heavy key
+    # past the hot-list bound keeps all its rows at salt 0 and meets replica 0.
+    count = F.col(count_col)
+    n_salt = F.when(count > F.lit(rows_per_task), F.ceil(count / F.lit(rows_per_task))).otherwise(1)
+    salted_keys = per_key.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salt.cast("int") - 1)))
     return salted_rows.join(salted_keys, [key, _SALT]).drop(_SALT)

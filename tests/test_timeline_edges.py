@@ -113,3 +113,12 @@ def test_last_property_value_is_the_newest_kept(spark):
     got = {(r["customer_id"], r["prop"]): r["value"] for r in tl.last_property_values(kept).collect()}
     # p's logins at days 10, 14.5 and 16 carry x, y and z; day 16 is after the anchor.
     assert got == {("p", "device"): "y"}
+
+
+def test_heavy_keys_past_the_hot_list_bound_still_join(spark):
+    from eventide.operators.keyed_join import join_per_key
+    rows = spark.createDataFrame([(k, i) for k in ("a", "b", "c") for i in range(30)], "k string, i long")
+    per_key = rows.groupBy("k").count()
+    # Every key is heavy, but only one fits the hot list.
+    joined = join_per_key(rows, per_key, "k", "count", ["i"], rows_per_task=4, max_hot_keys=1)
+    assert sorted((r["k"], r["i"]) for r in joined.collect()) == sorted((r["k"], r["i"]) for r in rows.collect())
