@@ -59,6 +59,19 @@ def churn_label(spark: SparkSession, data_dir: str) -> DataFrame:
                           F.timestamp_micros("anchor_us").alias("target_events_ts"))
 
 
+def churn_horizon_labels(spark: SparkSession, data_dir: str, horizons=(7, 14, 28)) -> DataFrame:
+    """Per anchored customer and horizon (days): churned (1) when the last delivered campaign
+    is at least that many days before ``as_of``, else active (0). One anchor pass for all
+    horizons, to see how sensitive the label is to the horizon."""
+    cfg, _, anchors = _anchored(spark, data_dir)
+    horizon = F.explode(F.array(*[F.lit(int(h)) for h in horizons])).alias("horizon_days")
+    per = anchors.select("customer_id", "anchor_us", horizon)
+    cutoff = F.lit(cfg.as_of_us) - F.col("horizon_days").cast("long") * F.lit(86_400 * 1_000_000)
+    return per.select("customer_id", "horizon_days",
+                      F.when(F.col("anchor_us") > cutoff, 0).otherwise(1).alias("target_event"),
+                      F.timestamp_micros("anchor_us").alias("target_events_ts"))
+
+
 def _wide(spark, data_dir, periods=None, recency=True):
     cfg, events, anchors = _anchored(spark, data_dir)
     types = churn_feature_types(cfg)
@@ -170,6 +183,16 @@ SELECT customer_id, to_timestamp(0) + to_microseconds(any_value(anchor_us)) AS a
 FROM kept GROUP BY customer_id
 """
 
+CHURN_HORIZON_LABELS_SQL = "WITH " + CHURN_EVENTS_SQL + """,
+anchors AS (SELECT DISTINCT customer_id, anchor_us FROM kept),
+horizons AS (SELECT customer_id, anchor_us, unnest([7, 14, 28]) AS horizon_days FROM anchors)
+SELECT customer_id, horizon_days::INTEGER AS horizon_days,
+       CASE WHEN anchor_us > epoch_us(TIMESTAMPTZ '2026-03-30 00:00:00+00') - horizon_days * 86400000000
+            THEN 0 ELSE 1 END AS target_event,
+       to_timestamp(0) + to_microseconds(anchor_us) AS target_events_ts
+FROM horizons
+"""
+
 CHURN_LABEL_SQL = "WITH " + CHURN_EVENTS_SQL + """
 SELECT customer_id, any_value(target_event) AS target_event,
        to_timestamp(0) + to_microseconds(any_value(anchor_us)) AS target_events_ts
