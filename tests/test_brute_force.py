@@ -1,6 +1,7 @@
 """Operators against direct Python statements of their rules, on small random inputs."""
 
 import math
+import os
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -8,7 +9,9 @@ from hypothesis import strategies as st
 from eventide.operators import binning, cohorts
 from eventide.operators import timeline as tl
 
-SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+# EVENTIDE_EXAMPLES raises the number of random cases for a thorough run.
+SETTINGS = settings(max_examples=int(os.environ.get("EVENTIDE_EXAMPLES", "12")), deadline=None,
+                    suppress_health_check=list(HealthCheck))
 
 
 def greedy_bins(values):
