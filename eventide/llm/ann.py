@@ -27,8 +27,8 @@ SAMPLE = 20_000
 GROUP = 40
 #: Lists that a vector may be in, and those that a query may read: how much farther a centroid may be than the nearest.
 COPIES, COPY_RATIO = 4, 1.08
-PROBES, PROBE_RATIO = 64, 1.35
-_LINKS, _BEAM = 16, 64
+PROBES, PROBE_RATIO = 128, 1.4
+_LINKS, _BEAM = 16, 128
 _LIST_ROWS = 20_000
 
 
