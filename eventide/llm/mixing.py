@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.llm.common import documents, numbered
+from eventide.llm.common import documents, numbered, row_key, with_size
 from eventide.session import cut_lineage
 
 #: A run of characters other than ASCII white space.
@@ -107,12 +107,13 @@ def _round_copies(max_copies: int):
 
 
 def mix_sources(docs: DataFrame, share: float = 1.0, weights=WEIGHTS, max_copies: int = 3) -> DataFrame:
-    """One row per document: ``doc_id``, ``size``, ``source_size``, ``target`` and ``copies``.
+    """One row per document: ``doc_id``, its :func:`row_key`, ``size``, ``source_size``, ``target`` and ``copies``.
 
     ``docs`` needs ``doc_id``, ``source`` and ``text``; other columns are ignored.
     """
     key = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("null"))
-    base = cut_lineage(docs.select("doc_id", "source", key.alias("source_key"), word_count(F.col("text")).alias("size")))
+    base = cut_lineage(docs.select("doc_id", *row_key(), "source", key.alias("source_key"),
+                                   word_count(F.col("text")).alias("size")))
     sizes = cut_lineage(base.groupBy("source", "source_key", "size").agg(F.count("*").alias("n")))
     totals = sizes.groupBy("source", "source_key").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"))
     targets = cut_lineage(source_targets(totals, share, weights, max_copies))
@@ -136,7 +137,19 @@ def mix_sources(docs: DataFrame, share: float = 1.0, weights=WEIGHTS, max_copies
     return (split.withColumn("place", place).join(starts, ["source_key", "size", "part"])
             .withColumn("copies", whole + (F.col("start") + F.col("place") <= F.col("copies") % F.col("n")).cast("long"))
             .join(targets.select("source_key", "source_size", "target"), "source_key")
-            .select("doc_id", "size", "source_size", "target", "copies"))
+            .select("doc_id", "id_key", "text_key", "size", "source_size", "target", "copies"))
+
+
+def repeated_documents(docs: DataFrame, share: float = 1.0, weights=WEIGHTS, max_copies: int = 3) -> DataFrame:
+    """The mix itself: ``docs``, all columns, each row as often as the mix takes it."""
+    copies = with_size(mix_sources(docs, share, weights, max_copies).groupBy("id_key", "text_key")
+                       .agg(F.sum("copies").alias("_copies"), F.count("*").alias("_rows")).where("_copies > 0")
+                       .withColumnsRenamed({"id_key": "_id_key", "text_key": "_text_key"}))
+    keyed = docs.select("*", *[k.alias(f"_{name}") for k, name in zip(row_key(), ("id_key", "text_key"))])
+    taken = keyed.join(copies, ["_id_key", "_text_key"])
+    equal = taken.where("_rows > 1").dropDuplicates(["_id_key", "_text_key"])  # equal rows share their copies
+    times = F.explode(F.array_repeat(F.lit(0), F.col("_copies").cast("int"))).alias("_time")
+    return taken.where("_rows = 1").union(equal).select(*docs.columns, times).drop("_time")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
