@@ -181,7 +181,8 @@ def _spread(least: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return low[kind], high[kind]
 
 
-_RUNS = "shard long, hashes array<long>, docs array<long>, ranges array<long>"
+#: Half a hash is enough here: two runs that share it by chance are only looked at in vain.
+_RUNS = "shard long, hashes array<int>, docs array<long>, ranges array<long>"
 
 
 def _mark_runs(shards: int):
@@ -197,7 +198,8 @@ def _mark_runs(shards: int):
             told = told[np.unique(key[told], return_index=True)[1]]
             shard = np.concatenate([(key[~known] % np.uint64(shards)).astype(np.int64), (key[told] % np.uint64(shards)).astype(np.int64),
                                     np.full(known.sum(), -1 - int(docs[0]) % shards if len(docs) else -1)])
-            columns = [np.concatenate(x) for x in ((key[~known].view(np.int64), key[told].view(np.int64), np.zeros(known.sum(), np.int64)),
+            columns = [np.concatenate(x) for x in (((key[~known] >> np.uint64(32)).astype(np.uint32).view(np.int32),
+                                                    (key[told] >> np.uint64(32)).astype(np.uint32).view(np.int32), np.zeros(known.sum(), np.int32)),
                                                    (docs[~known], docs[told], docs[known]),
                                                    (ranges[~known], np.zeros(len(told), np.int64), ranges[known]))]
             yield _by_shard(shard, columns, ["hashes", "docs", "ranges"])
@@ -326,7 +328,7 @@ def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def find_repeats(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, ``n_bytes``, ``n_removed``, ``kept_sha256`` and ``spans``, the byte ranges to remove."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    named = texts.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= LENGTH))
+    named = texts.where(F.col("doc_id").isNotNull())
     total = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = total // _SHARD_BYTES + 8
     shared = named.mapInArrow(_mark_runs(shards), _RUNS).groupBy("shard").applyInPandas(_shared_runs, "doc_id long, range long")
@@ -334,10 +336,13 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     pieces = (named.join(stretches, "doc_id").select("doc_id", F.xxhash64("text").alias("text_key"), "text", "ranges")
               .mapInArrow(_cut_pieces(shards), _PIECES))
     covered = (pieces.groupBy("shard").applyInPandas(_covered, "doc_id long, text_key long, range long")
-               .groupBy("doc_id", "text_key").agg(F.collect_list("range").alias("ranges")))
-    return (texts.withColumn("text_key", F.xxhash64("text")).join(covered, ["doc_id", "text_key"], "left")
-            .select("doc_id", "text", "ranges")
-            .mapInArrow(_removed, "doc_id long, n_bytes long, n_removed long, kept_sha256 string, spans array<array<long>>"))
+               .groupBy("doc_id").agg(F.collect_list(F.struct("text_key", "range")).alias("found")))
+    # Both joins deal the same columns by doc_id, so texts are shuffled once.
+    own = F.filter("found", lambda r: r["text_key"] == F.xxhash64("text"))
+    joined = named.join(covered, "doc_id", "left").select("doc_id", "text", F.transform(own, lambda r: r["range"]).alias("ranges"))
+    nameless = texts.where(F.col("doc_id").isNull()).select("doc_id", "text", F.lit(None).cast("array<long>").alias("ranges"))
+    return joined.union(nameless).mapInArrow(
+        _removed, "doc_id long, n_bytes long, n_removed long, kept_sha256 string, spans array<array<long>>")
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
