@@ -17,6 +17,7 @@ cover others nor lose anything.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -225,7 +226,7 @@ def _shared_runs(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"doc_id": docs, "range": ranges})
 
 
-_PIECES = "shard long, docs array<long>, keys array<long>, starts array<long>, sizes array<long>, bytes array<binary>"
+_PIECES = "shard long, docs array<long>, keys array<long>, starts array<long>, sizes array<long>, bytes binary"
 
 
 def _cut_pieces(shards: int):
@@ -264,8 +265,9 @@ def _cut_pieces(shards: int):
             pieces[covered] = b""
             order = np.argsort(shard, kind="stable")
             batch = _by_shard(shard, [docs, texts, first - starts_of[text_of[at]], size], ["docs", "keys", "starts", "sizes"])
-            lists = pa.ListArray.from_arrays(batch["docs"].offsets, pa.array(pieces[order].tolist(), pa.binary()))
-            yield pa.RecordBatch.from_arrays([*batch.columns, lists], [*batch.schema.names, "bytes"])
+            ends, sent = batch["docs"].offsets.to_pylist(), pieces[order]
+            joined = [zlib.compress(b"".join(sent[a:b]), 1) for a, b in zip(ends, ends[1:])]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(joined, pa.binary())], [*batch.schema.names, "bytes"])
     return cut
 
 
@@ -274,7 +276,8 @@ def _covered(rows: pd.DataFrame) -> pd.DataFrame:
     docs, keys, starts, sizes = (np.concatenate(rows[c].tolist()) for c in ("docs", "keys", "starts", "sizes"))
     if rows["shard"].iloc[0] < 0:
         return pd.DataFrame({"doc_id": docs, "text_key": keys, "range": starts << 32 | sizes})
-    pieces = [p for part in rows["bytes"] for p in part]
+    raw, ends = b"".join(zlib.decompress(b) for b in rows["bytes"]), np.cumsum(sizes).tolist()
+    pieces = [raw[a:b] for a, b in zip([0, *ends], ends)]
     firsts: dict[bytes, int] = {}
     for i, (p, d) in enumerate(zip(pieces, docs.tolist())):
         if p not in firsts or d < docs[firsts[p]]:
@@ -327,7 +330,7 @@ def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def find_repeats(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, ``n_bytes``, ``n_removed``, ``kept_sha256`` and ``spans``, the byte ranges to remove."""
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = docs.select("doc_id", "text")
     named = texts.where(F.col("doc_id").isNotNull())
     total = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = total // _SHARD_BYTES + 8
