@@ -30,9 +30,9 @@ from eventide.llm.common import documents
 
 LENGTH = 50
 GRAM = 20
-_SLICE_BYTES = 4_000_000
-_SHARD_BYTES = 16_000_000
-_BLOCK_BYTES = 8_000_000
+_SLICE_BYTES = 3_000_000
+_SHARD_BYTES = 3_000_000
+_BLOCK_BYTES = 4_000_000
 _ODD = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
 
