@@ -29,9 +29,9 @@ from pyspark.sql import functions as F
 from eventide.llm.common import documents
 
 LENGTH = 50
-GRAM = 20
-_SLICE_BYTES = 3_000_000
-_SHARD_BYTES = 3_000_000
+GRAM = 17
+_SLICE_BYTES = 6_000_000
+_SHARD_BYTES = 4_000_000
 _BLOCK_BYTES = 4_000_000
 _ODD = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
@@ -266,7 +266,7 @@ def _cut_pieces(shards: int):
             order = np.argsort(shard, kind="stable")
             batch = _by_shard(shard, [docs, texts, first - starts_of[text_of[at]], size], ["docs", "keys", "starts", "sizes"])
             ends, sent = batch["docs"].offsets.to_pylist(), pieces[order]
-            joined = [zlib.compress(b"".join(sent[a:b]), 1) for a, b in zip(ends, ends[1:])]
+            joined = [zlib.compress(b"".join(sent[a:b]), 6) for a, b in zip(ends, ends[1:])]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(joined, pa.binary())], [*batch.schema.names, "bytes"])
     return cut
 
