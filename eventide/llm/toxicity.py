@@ -26,7 +26,7 @@ from eventide.llm.common import documents
 from eventide.session import read_table
 
 #: Labelled documents to learn from (chosen by a hash of their id), and the longest text among them.
-TRAINING_DOCUMENTS = 6000
+TRAINING_DOCUMENTS = 3000
 TRAINING_CHARS = 20_000
 CHAIN = 256
 _STEPS = 40
@@ -171,6 +171,7 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     rows = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(first[kinds], count)
     has = np.unique(np.repeat(docs_of, count) * n_features + pairs[rows, 1])
     telling = _telling(np.stack([has // n_features, has % n_features], axis=1), toxic, n_features)
+    del seen, docs_of, kinds, count, rows, has
     marked = np.bincount(pairs[:, 0], telling[pairs[:, 1]], n_kinds) > 0
     tags = (marked[at] & (toxic[owner] == 1)).astype(float)
 
