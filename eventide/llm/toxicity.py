@@ -30,8 +30,8 @@ TRAINING_DOCUMENTS = 3000
 TRAINING_CHARS = 20_000
 CHAIN = 256
 _STEPS = 40
-_CACHED_WORDS = 1_000_000
-_SLICE_ROWS = 2000
+_CACHED_WORDS = 300_000
+_SLICE_ROWS = 500
 _WORD = re.compile(r"[^\W_]+")
 
 
@@ -241,6 +241,7 @@ def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"].cast(pa.int64()), pa.array(score), pa.array(spans, pa.list_(pa.list_(pa.int32())))],
                     ["doc_id", "score", "spans"])
+            pa.default_memory_pool().release_unused()
     return docs.select("doc_id", "text").mapInArrow(scored, "doc_id long, score double, spans array<array<int>>")
 
 
@@ -251,6 +252,7 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5)
             for start in range(0, batch.num_rows, _SLICE_ROWS):
                 part = batch.slice(start, _SLICE_ROWS)
                 yield part.filter(pa.array(model.tag(part["text"], _cache(model))[0] < threshold))
+            pa.default_memory_pool().release_unused()
     return docs.mapInArrow(kept, docs.schema)
 
 
