@@ -35,7 +35,7 @@ def roc_auc(scored: DataFrame, groups: Sequence[str], score: str = "score", labe
     per = cum.groupBy(*groups).agg(F.sum(part).alias("_wins"), F.sum("pos").alias("positives"),
                                    F.sum("neg").alias("_negatives"))
     auc = F.when((F.col("positives") > 0) & (F.col("_negatives") > 0),
-                 F.col("_wins") / (F.col("positives") * F.col("_negatives")))
+                 F.col("_wins") / (F.col("positives").cast("double") * F.col("_negatives")))
     return per.select(*groups, (F.col("positives") + F.col("_negatives")).alias("rows"),
                       "positives", auc.alias("auc"))
 
@@ -46,8 +46,7 @@ def lift_points(scored: DataFrame, groups: Sequence[str], score: str = "score",
     highest first, with ``x`` the percent of rows taken and ``y`` their positive rate over
     the group's (null without positives)."""
     counts = score_counts(scored, groups, score, label).withColumn("_rows", F.col("pos") + F.col("neg"))
-    order = [F.col("score").desc()]
-    cum = running_sums(counts, groups, order,
+    cum = running_sums(counts.withColumn("_from_top", -F.col("score")), groups, ["_from_top"],
                        {"_rows_taken": "_rows", "_pos_taken": "pos", "point": None})
     totals = counts.groupBy(*groups).agg(F.sum("_rows").alias("_n"), F.sum("pos").alias("_p"))
     # One row per group; adaptive execution broadcasts it when the groups are few.

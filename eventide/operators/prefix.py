@@ -2,44 +2,71 @@
 
 A window ``partitionBy(group).orderBy(key)`` sends every row of a group to one
 task; a histogram of a near-unique column, or one heavy customer, then becomes
-a single straggler. Here rows are range-partitioned on ``(group, key)``, each
+a single straggler. Here rows are dealt into ranges of ``(group, key)``, each
 range computes its local running sum, and each range is offset by the group's
 total in earlier ranges (a small table: one row per group and range).
+
+A row's range follows from its own values and a fixed list of split points, so
+every use of the rows, and every retry of a task, puts it in the same range.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _RANGE = "_eventide_range"
+#: Ranges at most, and rows sampled for each to place the split points.
+MAX_RANGES = 256
+_SAMPLED_PER_RANGE = 20
+
+
+def range_number(df: DataFrame, cols: Sequence[str], num_ranges: int | None = None) -> Column:
+    """The number of the range of ``cols`` that a row of ``df`` lies in, in their order.
+
+    Split points come from a sample of fixed size, chosen by hash. Each row is
+    compared with only the logarithm of their number.
+    """
+    if not num_ranges:
+        num_ranges = min(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_RANGES)
+    if num_ranges < 2:
+        return F.lit(0)
+    types = dict(df.select(*cols).dtypes)
+    key = F.struct(*[F.col(c).alias(c) for c in cols])
+    sample = (df.select(key.alias("k")).orderBy(F.xxhash64("k"), "k")
+              .limit(num_ranges * _SAMPLED_PER_RANGE).orderBy("k").collect())
+    step = max(1, len(sample) // num_ranges)
+    splits = [r["k"] for r in sample[step::step]]
+
+    def place(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(low)
+        mid = (low + high) // 2
+        split = F.struct(*[F.lit(splits[mid][c]).cast(types[c]).alias(c) for c in cols])
+        return F.when(key < split, place(low, mid)).otherwise(place(mid + 1, high))
+
+    return place(0, len(splits))
 
 
-def running_aggs(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence,
+def running_aggs(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
                  specs: dict[str, tuple[str, str | None]], exclusive: bool = False,
                  num_ranges: int | None = None, keep_ranges: bool = False) -> DataFrame:
-    """Add running aggregates within ``group_cols`` in ``order_cols`` order.
+    """Add running aggregates within ``group_cols`` in ascending ``order_cols`` order.
 
     ``specs`` maps an output name to ``("sum", column)``, ``("sum", None)`` (a row
     count) or ``("max", column)``. With ``exclusive`` the current row is left out
     (aggregates over strictly earlier rows; null when there are none).
-    ``order_cols`` (names or sort Columns such as ``F.col('x').desc()``) must order
-    rows within a group totally. All outputs share one range partitioning and one
-    small per-range offset table.
+    ``order_cols`` must order rows within a group totally.
 
-    With ``keep_ranges`` the range id column stays in the output, and a later call
-    on that output reuses the ranges instead of range-partitioning again: only the
-    small offset table is shuffled then.
+    With ``keep_ranges`` the range number stays in the output, and a later call
+    on that output uses the same ranges.
     """
     if _RANGE in df.columns:
         ranged = df
     else:
-        sort_cols = [*group_cols, *order_cols]
-        ranged = (df.repartitionByRange(num_ranges, *sort_cols) if num_ranges
-                  else df.repartitionByRange(*sort_cols))
-        ranged = ranged.withColumn(_RANGE, F.spark_partition_id())
+        ranged = df.withColumn(_RANGE, range_number(df, [*group_cols, *order_cols], num_ranges))
     fns = {"sum": F.sum, "max": F.max}
     exprs = {out: (kind, F.lit(1).cast("long") if col is None else F.col(col))
              for out, (kind, col) in specs.items()}

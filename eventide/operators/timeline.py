@@ -51,8 +51,7 @@ def _key(order_cols: Sequence[str], packed: bool = False) -> Column:
 def unpack_order(key: Column) -> Column:
     """The integral order value (``event_id``) of a packed order key."""
     d38 = "decimal(38,0)"
-    ts = F.floor(key / F.lit(_TWO_64).cast(d38))
-    return (key - ts.cast(d38) * F.lit(_TWO_64).cast(d38) - F.lit(_TWO_63).cast(d38)).cast("long")
+    return (F.pmod(key, F.lit(_TWO_64).cast(d38)) - F.lit(_TWO_63).cast(d38)).cast("long")
 
 
 def _packable(events: DataFrame, order_cols: Sequence[str]) -> bool:

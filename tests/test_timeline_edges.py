@@ -115,10 +115,10 @@ def test_last_property_value_is_the_newest_kept(spark):
     assert got == {("p", "device"): "y"}
 
 
-def test_heavy_keys_past_the_hot_list_bound_still_join(spark):
+def test_every_heavy_key_is_salted_and_joins(spark):
     from eventide.operators.keyed_join import join_per_key
     rows = spark.createDataFrame([(k, i) for k in ("a", "b", "c") for i in range(30)], "k string, i long")
     per_key = rows.groupBy("k").count()
-    # Every key is heavy, but only one fits the hot list.
-    joined = join_per_key(rows, per_key, "k", "count", ["i"], rows_per_task=4, max_hot_keys=1)
+    # Every key is heavy.
+    joined = join_per_key(rows, per_key, "k", "count", ["i"], rows_per_task=4)
     assert sorted((r["k"], r["i"]) for r in joined.collect()) == sorted((r["k"], r["i"]) for r in rows.collect())
