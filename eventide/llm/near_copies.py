@@ -87,9 +87,12 @@ def _signatures(depths: list[int]):
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        hashes, n = shingles(batch["text"])
-        sets = [np.unique(x).view(np.int64) for x in np.split(hashes, np.cumsum(n)[:-1])]
-        yield pa.RecordBatch.from_arrays([batch["text_key"], pa.array(sets, pa.list_(pa.int64()))], ["text_key", "shingles"])
+        for at in range(0, batch.num_rows, _SLICE_ROWS):
+            part = batch.slice(at, _SLICE_ROWS)
+            hashes, n = shingles(part["text"])
+            sets = [np.unique(x).view(np.int64) for x in np.split(hashes, np.cumsum(n)[:-1])]
+            yield pa.RecordBatch.from_arrays([part["text_key"], pa.array(sets, pa.list_(pa.int64()))], ["text_key", "shingles"])
+        pa.default_memory_pool().release_unused()
 
 
 def similar_texts(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

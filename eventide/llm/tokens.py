@@ -27,7 +27,7 @@ from eventide.session import new_run_dir
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
-_CACHED_WORDS = 450_000
+_CACHED_WORDS = 350_000
 _SLICE_BYTES = 4_000_000
 _BLOCK_IDS = 1 << 20
 _FILE_SCHEMA = ("part int, first_id long, n_ids long, bits int, doc_ids array<long>, ends array<long>, packed binary")

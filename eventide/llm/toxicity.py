@@ -30,7 +30,7 @@ TRAINING_DOCUMENTS = 3000
 TRAINING_CHARS = 20_000
 CHAIN = 256
 _STEPS = 40
-_CACHED_WORDS = 300_000
+_CACHED_WORDS = 200_000
 _SLICE_ROWS = 500
 _WORD = re.compile(r"[^\W_]+")
 
