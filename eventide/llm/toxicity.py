@@ -12,9 +12,8 @@ are cut every ``CHAIN`` words.
 from __future__ import annotations
 
 import re
-import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -98,7 +97,6 @@ class ToxicityModel:
     bias: float
     trans: np.ndarray
     document: np.ndarray
-    key: str = field(default_factory=lambda: uuid.uuid4().hex)
 
     def emissions(self, words: list[str], cache: dict[str, float]) -> np.ndarray:
         if len(cache) > _CACHED_WORDS:
@@ -211,16 +209,6 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -
     return fit(rows["text"].combine_chunks(), rows["toxic"].to_numpy())
 
 
-_CACHES: dict[str, dict[str, float]] = {}
-
-
-def _cache(model: ToxicityModel) -> dict[str, float]:
-    if model.key not in _CACHES:
-        _CACHES.clear()
-        _CACHES[model.key] = {}
-    return _CACHES[model.key]
-
-
 def _spans(text: str, toxic_words: set[str]) -> list[list[int]]:
     return [[m.start(), m.end()] for m in _WORD.finditer(text) if m[0].lower() in toxic_words]
 
@@ -228,10 +216,11 @@ def _spans(text: str, toxic_words: set[str]) -> list[list[int]]:
 def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id``, ``score`` and ``spans``: start and end (code points) of the words tagged toxic."""
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cache: dict[str, float] = {}
         for batch in batches:
             for start in range(0, batch.num_rows, _SLICE_ROWS):
                 part = batch.slice(start, _SLICE_ROWS)
-                score, p, words, n_words = model.tag(part["text"], _cache(model))
+                score, p, words, n_words = model.tag(part["text"], cache)
                 hits = np.flatnonzero(p >= 0.5)
                 owners = np.searchsorted(np.cumsum(n_words), hits, side="right")
                 found: dict[int, set[str]] = {}
@@ -248,10 +237,11 @@ def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """``docs``, all columns, without the documents that score ``threshold`` or more."""
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cache: dict[str, float] = {}
         for batch in batches:
             for start in range(0, batch.num_rows, _SLICE_ROWS):
                 part = batch.slice(start, _SLICE_ROWS)
-                yield part.filter(pa.array(model.tag(part["text"], _cache(model))[0] < threshold))
+                yield part.filter(pa.array(model.tag(part["text"], cache)[0] < threshold))
             pa.default_memory_pool().release_unused()
     return docs.mapInArrow(kept, docs.schema)
 
