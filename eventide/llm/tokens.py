@@ -28,8 +28,8 @@ from eventide.session import new_run_dir
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
 _CACHED_WORDS = 350_000
-_SLICE_BYTES = 4_000_000
-_BLOCK_IDS = 1 << 20
+_SLICE_BYTES = 2_000_000
+_BLOCK_IDS = 1 << 18
 _FILE_SCHEMA = ("part int, first_id long, n_ids long, bits int, doc_ids array<long>, ends array<long>, packed binary")
 
 
@@ -102,6 +102,7 @@ _ENCODERS: dict[str, WordEncoder] = {}
 def _encoder(path: str) -> WordEncoder:
     """One encoder per worker process, so that its remembered words serve all tasks."""
     if path not in _ENCODERS:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
         _ENCODERS[path] = WordEncoder(path)
     return _ENCODERS[path]
 
@@ -138,6 +139,7 @@ def _write_blocks(path: str, end_id: int, bits: int):
                     "ends": pa.array([ends[a:b] - start], pa.list_(pa.int64())),
                     "packed": pa.array([pack(ids[start:start + size], bits)], pa.binary())})
                 first += size
+            pa.default_memory_pool().release_unused()
     return blocks
 
 
@@ -157,7 +159,8 @@ def write_tokens(docs: DataFrame, out_dir: str, tokenizer_path: str, end_id: int
 
 def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row in batch.to_pylist():
+        for at in range(batch.num_rows):
+            row = batch.slice(at, 1).to_pylist()[0]
             ids = unpack(row["packed"], row["bits"], 0, row["n_ids"])
             ends = np.array(row["ends"])
             starts = np.concatenate([[0], ends[:-1]])
