@@ -3,7 +3,8 @@
 Every text gets a signature for each tree of the forest. Texts whose signatures begin alike meet in a node of that
 tree's trie. Matching starts at the full depth and takes shorter and shorter beginnings, until two texts of
 the wanted similarity meet somewhere with the target probability. In each node, texts are compared with the node's first
-text only, so a node may hold any number of texts; what one tree keeps apart, another node brings together. Every
+text only, so a node may hold any number of texts. Nodes put texts in one of a few different orders, so that a text which
+comes first in one node, and is too different from the others there, doesn't keep them apart elsewhere. Every
 candidate pair is checked exactly, on the sets of shingles. Groups are the connected components of the links.
 
 Equal texts are one node of that graph. A text of fewer than five words is one shingle. Texts without words, null ones
@@ -28,6 +29,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 TREES, DEPTH = 20, 6
 RECALL = 0.999
+#: Orders in which a node may put its texts.
+ORDERS = 4
 _SLICE_ROWS = 100
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -101,9 +104,12 @@ def similar_texts(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     nodes = (texts.mapInArrow(_signatures(prefix_lengths(similarity)), "text_key long, nodes array<long>")
              .dropDuplicates(["text_key"]).select("text_key", F.explode("nodes").alias("node")))
     nodes = cut_lineage(nodes)
-    firsts = (nodes.groupBy("node").agg(F.min("text_key").alias("a"), F.max("text_key").alias("last"))
-              .where("a < last").select("node", "a"))
-    pairs = cut_lineage(nodes.join(firsts, "node").where("text_key <> a").select("a", F.col("text_key").alias("b")).distinct())
+    order = F.xxhash64(F.pmod("node", F.lit(ORDERS)))
+    place = F.col("text_key").bitwiseXOR(order)
+    firsts = (nodes.groupBy("node").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+              .where("first < last").select("node", F.col("first").bitwiseXOR(order).alias("first")))
+    pairs = cut_lineage(nodes.join(firsts, "node").where("text_key <> first").select(
+        F.least("first", "text_key").alias("a"), F.greatest("first", "text_key").alias("b")).distinct())
     wanted = with_size(pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct())
     sets = cut_lineage(texts.join(wanted, "text_key").mapInArrow(_sets, "text_key long, shingles array<long>")
                        .dropDuplicates(["text_key"]))
