@@ -1,11 +1,13 @@
-"""Group near copies: a similarity join on five-word shingles with a MinHash LSH forest.
+"""Group near copies: an exact similarity join on five-word shingles.
 
-Every text gets a signature for each tree of the forest. Texts whose signatures begin alike meet in a node of that
-tree's trie. Matching starts at the full depth and takes shorter and shorter beginnings, until two texts of
-the wanted similarity meet somewhere with the target probability. In each node, texts are compared with the node's first
-text only, so a node may hold any number of texts. Nodes put texts in one of a few different orders, so that a text which
-comes first in one node, and is too different from the others there, doesn't keep them apart elsewhere. Every
-candidate pair is checked exactly, on the sets of shingles. Groups are the connected components of the links.
+All shingles have one order, rare ones first. Two texts of the wanted similarity then have a shingle in common among the
+first few of each (their prefixes), so only texts that meet in the cell of a prefix shingle are compared, on their whole
+sets of shingles. Which shingles are common is estimated from a sample; that decides how many texts meet, not
+which links are found.
+
+Texts of small cells are paired one by one. Large cells, as groups of many edited copies have, are cut into blocks, and
+each two blocks are compared as matrices, which return a count and a group for each text, not a row for each pair.
+Groups are the connected components of the links.
 
 Equal texts are one node of that graph. A text of fewer than five words is one shingle. Texts without words, null ones
 too, are not alike: each is a group of its own.
@@ -27,24 +29,14 @@ from eventide.session import cut_lineage
 
 SHINGLE = 5
 SIMILARITY = 0.8
-TREES, DEPTH = 20, 6
-RECALL = 0.999
-#: Orders in which a node may put its texts.
-ORDERS = 4
+#: Texts from which common shingles are estimated, and how many of those are kept.
+SAMPLE, COMMON = 10_000, 200_000
+#: Texts up to which a cell is small, and texts in a block of a larger one.
+SMALL, BLOCK = 50, 500
 _SLICE_ROWS = 100
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def prefix_lengths(similarity: float = SIMILARITY, recall: float = RECALL) -> list[int]:
-    """Trie depths to match at, longest first; the last one reaches ``recall`` at ``similarity``."""
-    depths = []
-    for depth in range(DEPTH, 0, -1):
-        depths.append(depth)
-        if 1 - (1 - similarity ** depth) ** TREES >= recall:
-            break
-    return depths
-
-
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all shingles of ``texts`` in a row, and the number of shingles of each text."""
     words, n = split_words(texts)
@@ -62,61 +54,134 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return out[starts < np.maximum(np.repeat(n, n) - SHINGLE + 1, 1)], np.where(n > 0, np.maximum(n - SHINGLE + 1, 1), 0)
 
 
-def _signatures(depths: list[int]):
-    rng = np.random.default_rng(11)
-    factors = rng.integers(1, 1 << 63, TREES * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-
-    def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, _SLICE_ROWS):
-                part = batch.slice(at, _SLICE_ROWS)
-                hashes, n = shingles(part["text"])
-                there = np.flatnonzero(n)
-                if not len(there):
-                    continue
-                starts = (np.cumsum(n) - n)[there]
-                least = np.stack([np.minimum.reduceat(hashes * f, starts) for f in factors], axis=1).reshape(len(there), TREES, DEPTH)
-                tree = np.arange(TREES, dtype=np.uint64) * _MIX
-                found, label = [], np.broadcast_to(tree, (len(there), TREES))
-                for depth in range(1, DEPTH + 1):
-                    label = (label ^ least[:, :, depth - 1] ^ (label >> np.uint64(31))) * np.uint64(0x94D049BB133111EB)
-                    if depth in depths:
-                        found.append(label)
-                labels = np.concatenate(found, axis=1).view(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [part["text_key"].take(pa.array(there)), pa.array(list(labels), pa.list_(pa.int64()))], ["text_key", "nodes"])
-    return nodes
-
-
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Keys of a few texts with words, their different shingles in a row, and the place of each shingle's text."""
     for batch in batches:
         for at in range(0, batch.num_rows, _SLICE_ROWS):
             part = batch.slice(at, _SLICE_ROWS)
             hashes, n = shingles(part["text"])
-            sets = [np.unique(x).view(np.int64) for x in np.split(hashes, np.cumsum(n)[:-1])]
-            yield pa.RecordBatch.from_arrays([part["text_key"], pa.array(sets, pa.list_(pa.int64()))], ["text_key", "shingles"])
+            there = np.flatnonzero(n)
+            if len(there):
+                text = np.repeat(np.arange(len(there)), n[there])
+                order = np.lexsort((hashes, text))
+                hashes, text = hashes[order].view(np.int64), text[order]
+                new = np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])])
+                yield part["text_key"].take(pa.array(there)), hashes[new], text[new]
         pa.default_memory_pool().release_unused()
 
 
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(values))
+
+
+def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, hashes, _ in _slices(batches):
+        kinds, n = np.unique(hashes, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(kinds), pa.array(n)], ["shingle", "n"])
+
+
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for keys, hashes, text in _slices(batches):
+        yield pa.RecordBatch.from_arrays([keys, _lists(hashes, np.bincount(text))], ["text_key", "shingles"])
+
+
+def _prefixes(common: np.ndarray, ranks: np.ndarray, similarity: float):
+    """The first shingles of each text, of which similar texts share one; ``common`` ones (sorted) come last, by rank."""
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, hashes, text in _slices(batches):
+            rank = np.zeros(len(hashes), np.int64)
+            if len(common):
+                at = np.minimum(np.searchsorted(common, hashes), len(common) - 1)
+                rank = np.where(common[at] == hashes, ranks[at], 0)
+            hashes = hashes[np.lexsort((hashes, rank, text))]
+            size = np.bincount(text)
+            length = size - np.ceil(similarity * size - 1e-6).astype(int) + 1
+            place = np.arange(len(hashes)) - np.repeat(np.cumsum(size) - size, size)
+            length = np.minimum(length, size)
+            yield pa.RecordBatch.from_arrays([keys, pa.array(size), _lists(hashes[place < np.repeat(length, size)], length)],
+                                             ["text_key", "size", "prefix"])
+    return first
+
+
+def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """How many values each two of ``sets`` have in common."""
+    out = np.zeros((len(sets), len(sets)), np.float32)
+    row = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    _, value, n = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = n > 1
+    row, value = row[shared[value]], (np.cumsum(shared) - 1)[value[shared[value]]]
+    order = np.argsort(value, kind="stable")
+    row, value = row[order], value[order]
+    for low in range(0, int(shared.sum()), 4096):
+        here = slice(*np.searchsorted(value, [low, low + 4096]))
+        has = np.zeros((len(sets), 4096), np.float32)
+        has[row[here], value[here] - low] = 1
+        out += has @ has.T
+    return out
+
+
+def _compare_blocks(similarity: float):
+    """Links between two blocks of a cell, or within one: ``text_key``, ``group`` and ``n_links`` of each linked text."""
+    def compare(cell: pa.Table) -> pa.Table:
+        cell = cell.combine_chunks()
+        arrays = lambda name: [x.values.to_numpy() for x in cell[name]]
+        keys, block, sets = cell["text_key"].to_numpy(), cell["block"].to_numpy(), arrays("shingles")
+        size, both = np.array([len(x) for x in sets], float), _overlaps(sets).astype(float)
+        linked = both >= similarity * (size[:, None] + size[None] - both)
+        # Texts may meet in several large cells: the one with the smallest shingle counts them.
+        linked &= _overlaps([x[x < cell["token"][0].as_py()] for x in arrays("large")]) == 0
+        if cell["low"][0] != cell["high"][0]:
+            linked &= block[:, None] != block[None]
+        np.fill_diagonal(linked, False)
+        group, before = keys, None
+        while before is None or (group != before).any():
+            before, group = group, np.minimum(group, np.where(linked, group[None], np.iinfo(np.int64).max).min(axis=1))
+        n = linked.sum(axis=1)
+        return pa.table({"text_key": keys[n > 0], "group": group[n > 0], "n_links": n[n > 0]})
+    return compare
+
+
 def similar_texts(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Links between different texts: ``a`` and ``b`` (text keys, a < b) with a Jaccard similarity of ``similarity`` or more."""
+    """Links between different texts with a Jaccard similarity of ``similarity`` or more, each counted once for both.
+
+    Rows have ``text_key``, ``group`` (a text key it is connected with, or its own) and ``n_links``; a text may have several.
+    """
     texts = docs.where(F.col("text").isNotNull()).select(F.xxhash64("text").alias("text_key"), "text")
-    nodes = (texts.mapInArrow(_signatures(prefix_lengths(similarity)), "text_key long, nodes array<long>")
-             .dropDuplicates(["text_key"]).select("text_key", F.explode("nodes").alias("node")))
-    nodes = cut_lineage(nodes)
-    order = F.xxhash64(F.pmod("node", F.lit(ORDERS)))
-    place = F.col("text_key").bitwiseXOR(order)
-    firsts = (nodes.groupBy("node").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-              .where("first < last").select("node", F.col("first").bitwiseXOR(order).alias("first")))
-    pairs = cut_lineage(nodes.join(firsts, "node").where("text_key <> first").select(
-        F.least("first", "text_key").alias("a"), F.greatest("first", "text_key").alias("b")).distinct())
-    wanted = with_size(pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct())
-    sets = cut_lineage(texts.join(wanted, "text_key").mapInArrow(_sets, "text_key long, shingles array<long>")
-                       .dropDuplicates(["text_key"]))
+    every = max(1, docs.count() // SAMPLE)
+    common = (texts.where(F.pmod("text_key", F.lit(every)) == 0).dropDuplicates(["text_key"]).mapInArrow(_counts, "shingle long, n long")
+              .groupBy("shingle").agg(F.sum("n").alias("n")).where("n > 2").orderBy(F.desc("n"), "shingle").limit(COMMON)
+              .toPandas().sort_values("shingle"))
+    prefixes = cut_lineage(texts.mapInArrow(_prefixes(common["shingle"].to_numpy(np.int64), common["n"].to_numpy(np.int64), similarity),
+                                            "text_key long, size long, prefix array<long>").dropDuplicates(["text_key"]))
+    places = prefixes.select("text_key", "size", F.posexplode("prefix").alias("place", "token"))
+    cells = with_size(places.groupBy("token").agg(F.count("*").alias("n")).where("n > 1"))
+    members = cut_lineage(places.join(cells, "token"))
+    large = with_size(members.where(F.col("n") > SMALL).groupBy("text_key").agg(F.collect_list("token").alias("large")))
+    none = F.expr("cast(array() as array<long>)")
+    members = cut_lineage(members.join(large, "text_key", "left").withColumn("large", F.coalesce("large", none)))
+
+    # The first shingle that two texts share leaves room for enough others behind it.
+    one, other = (members.where(F.col("n") <= SMALL).select("token", *[F.col(c).alias(f"{c}_{x}") for c in ("text_key", "size", "place", "large")])
+                  for x in "ab")
+    most = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
+    pairs = cut_lineage(
+        one.join(other, "token").where("text_key_a < text_key_b")
+        .where(most >= similarity * (F.col("size_a") + F.col("size_b") - most) - 1e-6)
+        .where(~F.arrays_overlap("large_a", "large_b")).select(F.col("text_key_a").alias("a"), F.col("text_key_b").alias("b")).distinct())
+    wanted = with_size(pairs.select(F.explode(F.array("a", "b")).alias("text_key")).union(large.select("text_key")).distinct())
+    sets = cut_lineage(texts.join(wanted, "text_key").dropDuplicates(["text_key"]).mapInArrow(_sets, "text_key long, shingles array<long>"))
     both = F.size(F.array_intersect("left", "right"))
-    return cut_lineage(
-        pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-        .where(both >= similarity * (F.size("left") + F.size("right") - both)).select("a", "b"))
+    links = (pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
+             .where(both >= similarity * (F.size("left") + F.size("right") - both))
+             .select(F.explode(F.array("a", "b")).alias("text_key"), F.col("a").alias("group"), F.lit(1).cast("long").alias("n_links")))
+
+    blocks = F.ceil(F.col("n") / BLOCK)
+    dealt = (members.where(F.col("n") > SMALL).withColumn("block", F.pmod(F.xxhash64("text_key"), blocks))
+             .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+             .select("token", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"), "block", "text_key", "large"))
+    counted = (dealt.join(sets, "text_key").groupBy("token", "low", "high")
+               .applyInArrow(_compare_blocks(similarity), "text_key long, group long, n_links long"))
+    return cut_lineage(links.union(counted))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -134,10 +199,10 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def group_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """One row per text key: ``text_key``, ``group``, and ``n_links``, the different texts found linked to it."""
+    """One row per text key: ``text_key``, ``group``, and ``n_links``, the number of different texts linked to it."""
     links = similar_texts(docs, similarity)
-    counts = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
-    return components(links).join(counts, "node").select(F.col("node").alias("text_key"), "group", "n_links")
+    counts = links.groupBy(F.col("text_key").alias("node")).agg(F.sum("n_links").alias("n_links"))
+    return components(links.select(F.col("text_key").alias("a"), F.col("group").alias("b")).where("a <> b")).join(counts, "node").select(F.col("node").alias("text_key"), "group", "n_links")
 
 
 def with_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
