@@ -1,10 +1,11 @@
 """Find personal data, and words that give it away.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by pattern. Each different value found is a
-protected entity. A word near its mentions reveals the entity when seeing the word tells most of what naming the entity
-would: the two occur together so often, over the whole corpus, that their pointwise mutual information reaches
-``DISCLOSURE`` of the entity's own information content. Such words are reported as ``term``, and :func:`sanitise`
-removes them; values found by pattern are generalised to their kind.
+protected entity. A word reveals the entity when seeing the word tells most of what naming the entity would: the two
+occur in the same documents so often, over the whole corpus, that their pointwise mutual information reaches
+``DISCLOSURE`` of the entity's own information content. Such words are reported as ``term`` wherever they stand, also in
+documents that don't name the entity, and :func:`sanitise` removes them; values found by pattern are generalised to
+their kind.
 
 A null text is treated as an empty one; positions are code points, ends exclusive.
 """
@@ -14,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.common import documents
+from eventide.llm.common import documents, with_size
 from eventide.llm.secrets import matches
 from eventide.session import cut_lineage
 
@@ -25,11 +26,11 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 WORD = r"\p{L}{4,}+"
 KINDS = ("email", "ip", "card", "phone", "term")
 
-#: Characters on each side of a mention in which words can give it away.
-NEARBY = 60
 #: Share of an entity's information content that a word may reveal, and in how many different contexts it must do so.
 DISCLOSURE = 0.8
 CONTEXTS = 3
+#: Words in a row by which copies of a document are told from different contexts.
+_SHINGLE = 5
 
 
 def _digits(value: Column) -> Column:
@@ -63,61 +64,78 @@ def pattern_spans(text: Column) -> Column:
     return F.concat(*kinds)
 
 
-def _nearby_words(text: Column, span: Column) -> Column:
-    """Whole words up to :data:`NEARBY` characters from a span: ``start``, ``end``, ``value``."""
-    def side(start: Column, end: Column) -> Column:
-        piece = F.substring(text, start + 1, end - start)
-        whole = F.filter(matches(piece, WORD), lambda w: ((w["start"] > 0) | (start == 0) | (start == span["end"]))
-                         & ((w["end"] < F.length(piece)) | (end == F.length(text)) | (end == span["start"])))
-        return F.transform(whole, lambda w: F.struct((w["start"] + start).alias("start"), (w["end"] + start).alias("end"),
-                                                     F.lower(w["value"]).alias("value")))
-    return F.concat(side(F.greatest(span["start"] - NEARBY, F.lit(0)), span["start"]),
-                    side(span["end"], F.least(span["end"] + NEARBY, F.length(text))))
+def _words(text: Column) -> Column:
+    return F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), F.lower)
 
 
-def find_private_data(docs: DataFrame, disclosure: float = DISCLOSURE, contexts: int = CONTEXTS) -> DataFrame:
-    """``doc_id`` and ``spans`` (``kind``, ``start``, ``end``; ``kind`` indexes :data:`KINDS`) in order of kind and start.
+def _places(text: Column, terms: Column) -> Column:
+    """Spans of the words of ``text`` that are among ``terms``."""
+    steps = F.lit(r"\G((?s:.*?))(" + WORD + ")")
+    pieces = F.arrays_zip(F.regexp_extract_all(text, steps, F.lit(1)).alias("gap"), F.regexp_extract_all(text, steps, F.lit(2)).alias("word"))
+
+    def add(done: Column, piece: Column) -> Column:
+        start = done["at"] + F.length(piece["gap"])
+        end = start + F.length(piece["word"])
+        span = F.struct(F.lit(KINDS.index("term")).alias("kind"), start.alias("start"), end.alias("end"))
+        return F.struct(end.alias("at"), F.when(F.array_contains(terms, F.lower(piece["word"])), F.concat(done["found"], F.array(span)))
+                        .otherwise(done["found"]).alias("found"))
+
+    return F.aggregate(pieces, F.struct(F.lit(0).alias("at"), _no_spans().alias("found")), add, lambda done: done["found"])
+
 
-    Terms are searched near mentions only; how common they are is counted over all documents.
+def _no_spans() -> Column:
+    return F.expr("cast(array() as array<struct<kind: int, start: int, end: int>>)")
+
+
+def revealing_terms(texts: DataFrame, found: DataFrame, disclosure: float, contexts: int) -> DataFrame:
+    """Each ``term`` that reveals an entity; ``texts`` and ``found`` have a row for each document.
+
+    Words within mentions are no evidence. Copies of a document count as one context: those with the same smallest hash
+    of a few words in a row.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    found = docs.select("doc_id", text.alias("text")).withColumn("found", pattern_spans(F.col("text")))
-    found = cut_lineage(found.select("doc_id", F.monotonically_increasing_id().alias("row"), F.transform(
-        "found", lambda s: F.struct(*[s[c].alias(c) for c in ("kind", "start", "end", "value")],
-                                    _nearby_words(F.col("text"), s).alias("words"))).alias("found")))
-    mentions = found.select("row", F.explode("found").alias("m")).select(
-        "row", F.concat_ws(":", "m.kind", F.lower("m.value")).alias("entity"), F.xxhash64("m.words.value").alias("context"),
-        F.explode("m.words").alias("w")).select("row", "entity", "context", "w.*")
-    entities = (found.select("row", F.explode("found").alias("m"))
-                .groupBy(F.concat_ws(":", "m.kind", F.lower("m.value")).alias("entity"))
-                .agg(F.count_distinct("row").alias("n_entity")))
-    together = (mentions.groupBy("entity", F.col("value").alias("term"))
-                .agg(F.count_distinct("row").alias("n_both"), F.count_distinct("context").alias("n_contexts"))
-                .where(F.col("n_contexts") >= contexts))
-    words = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))))
-    terms = docs.select(words.alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
     total = F.lit(float(max(found.count(), 2)))
-    shared = F.log(F.col("n_both") * total / (F.col("n_entity") * F.col("n_term")))
-    revealing = (together.join(terms, "term").join(entities, "entity")
-                 .where(shared >= disclosure * F.log(total / F.col("n_entity")))
-                 .where(F.col("n_entity") < total).select("entity", F.col("term").alias("value")))
-    near = (mentions.join(revealing, ["entity", "value"])
-            .groupBy("row").agg(F.collect_set(F.struct(F.lit(4).alias("kind"), "start", "end")).alias("terms")))
+    names = F.array_distinct(F.transform("found", lambda s: F.concat_ws(":", s["kind"], F.lower(s["value"]))))
+    entities = with_size(found.select(F.explode(names).alias("entity")).groupBy("entity").agg(F.count("*").alias("n_entity"))
+                         .where((F.col("n_entity") >= contexts) & (F.col("n_entity") < total)))
+    naming = with_size(found.select("text_key", "found", F.explode(names).alias("entity")).join(entities, "entity")
+                       .groupBy("text_key").agg(F.first("found").alias("found"), F.collect_set(F.struct("entity", "n_entity")).alias("entities")))
+    terms = with_size(texts.select(F.explode(F.array_distinct(_words(F.col("text")))).alias("term"))
+                      .groupBy("term").agg(F.count("*").alias("n_term")).where(F.col("n_term") >= contexts))
+    outside = _replaced(F.col("text"), F.col("found"), F.array(*[F.lit(" ")] * len(KINDS)))
+    context = F.array_min(F.transform("words", lambda w, i: F.xxhash64(F.slice("words", i + 1, _SHINGLE))))
+    least = disclosure * F.log(total / F.col("e.n_entity"))
+    together = (texts.join(naming, "text_key").select("entities", _words(outside).alias("words"))
+                .select("entities", context.alias("context"), F.explode(F.array_distinct("words")).alias("term"))
+                .join(terms, "term").select("term", "n_term", "context", F.explode("entities").alias("e"))
+                .where(F.log(total / F.col("n_term")) >= least - 1e-9)  # else not even a word of every mention would do
+                .groupBy("e", "term", "n_term", "context").agg(F.count("*").alias("n"))
+                .groupBy("e", "term", "n_term").agg(F.sum("n").alias("n_both"), F.count("*").alias("n_contexts")))
+    shared = F.log(F.col("n_both") * total / (F.col("e.n_entity") * F.col("n_term")))
+    return together.where((F.col("n_contexts") >= contexts) & (shared >= least)).select("term").distinct()
+
+
+def find_private_data(docs: DataFrame, disclosure: float = DISCLOSURE, contexts: int = CONTEXTS) -> DataFrame:
+    """``doc_id`` and ``spans`` (``kind``, ``start``, ``end``; ``kind`` indexes :data:`KINDS`) in order of kind and start."""
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
+    found = cut_lineage(texts.select("doc_id", "text_key", pattern_spans(F.col("text")).alias("found")))
+    terms = with_size(revealing_terms(texts, found, disclosure, contexts))
+    holding = with_size(texts.select("text_key", F.explode(F.array_distinct(_words(F.col("text")))).alias("term"))
+                        .join(terms, "term").groupBy("text_key").agg(F.collect_set("term").alias("terms")))
+    places = with_size(texts.join(holding, "text_key").select("text_key", _places(F.col("text"), F.col("terms")).alias("places"))
+                       .dropDuplicates(["text_key"]))
     base = F.transform("found", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    none = F.expr("cast(array() as array<struct<kind: int, start: int, end: int>>)")
-    apart = F.filter(F.coalesce("terms", none), lambda t: ~F.exists(
+    apart = F.filter(F.coalesce("places", _no_spans()), lambda t: ~F.exists(
         "found", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
-    return (found.join(near, "row", "left")
+    return (found.join(places, "text_key", "left")
             .select("doc_id", F.array_sort(F.concat(base, apart)).alias("spans")))
 
 
-def sanitise(text: Column, spans: Column) -> Column:
-    """``text`` with each span generalised to its kind in brackets, and revealing terms removed."""
-    names = F.array(*[F.lit(f"[{k}]") for k in KINDS[:-1]], F.lit(""))
-    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"])))
+def _replaced(text: Column, spans: Column, names: Column) -> Column:
+    """``text`` with each span replaced by the name of its kind."""
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(*[s[c].alias(c) for c in ("start", "end", "kind")])))
 
     def step(done: Column, s: Column) -> Column:
-        start, end, kind = (s[f"col{i}"] for i in (1, 2, 3))
+        start, end, kind = (s[c] for c in ("start", "end", "kind"))
         kept = F.substring(text, done["at"] + 1, F.greatest(start - done["at"], F.lit(0)))
         name = F.when(start >= done["at"], F.element_at(names, kind + 1)).otherwise("")
         return F.struct(F.greatest(end, done["at"]).alias("at"), F.concat(done["out"], kept, name).alias("out"))
@@ -126,6 +144,11 @@ def sanitise(text: Column, spans: Column) -> Column:
                        lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
 
 
+def sanitise(text: Column, spans: Column) -> Column:
+    """``text`` with each span generalised to its kind in brackets, and revealing terms removed."""
+    return _replaced(text, spans, F.array(*[F.lit(f"[{k}]") for k in KINDS[:-1]], F.lit("")))
+
+
 def private_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document: counts and a checksum of what patterns find, and all spans."""
     names = F.array(*[F.lit(k) for k in KINDS])
