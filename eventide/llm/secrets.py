@@ -1,6 +1,6 @@
 """Find secrets in texts: assignments, access keys and hex digests by pattern, other keys by tests of randomness.
 
-A candidate is a run of 20 or more key characters with letters and digits. Its encoding (hex, base 32, base 62 or
+A candidate is a run of 20 or more key characters with letters and digits, and ``=`` only as padding at its end. Its encoding (hex, base 32, base 62 or
 base 64) is inferred from its characters, and three tests ask whether it could be random in that encoding: chi-squared
 uniformity of its characters, runs above and below the middle of the alphabet, and correlation of neighbours. Their
 p-values are combined. Candidates whose randomness is rejected are ordinary text; since short ones are hard to reject
@@ -21,7 +21,7 @@ from eventide.session import cut_lineage
 ASSIGN = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = "AKIA[A-Z0-9]+"
 HEX = "[0-9a-f]{32,}"
-CANDIDATE = "[A-Za-z0-9+/_=-]{20,}"
+CANDIDATE = "[A-Za-z0-9+/_-]{20,}+=*+"
 KINDS = ("assign", "access", "hex", "random")
 
 #: Encodings, narrowest first: the characters that a key in it may have, and its alphabet in order.
