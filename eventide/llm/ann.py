@@ -2,8 +2,8 @@
 
 A bounded sample of vectors is halved again and again into equally large groups; their means are the centroids. Every
 vector goes to the list of its nearest centroid and, near a boundary, to those of further centroids that are almost as
-near. A query reads the lists whose centroids are not much farther than its nearest one. Centroids are kept in memory
-as a graph and found by walking it.
+near. A query reads the lists whose centroids are not much farther than its nearest one, and further ones until they
+hold enough vectors. Centroids are kept in memory as a graph and found by walking it.
 
 Equal vectors are indexed once, with the smallest ids that could be asked for, so that a vector that very many rows
 share costs no more than another; this loses no neighbour. Very long lists are searched in several tasks.
@@ -89,15 +89,25 @@ class CentroidGraph:
         return ids[:, :kept], d[:, :kept]
 
 
-def _in_lists(graph: CentroidGraph, most: int, ratio: float):
-    """Repeat rows for each list whose centroid is at most ``ratio`` times as far as the nearest."""
+def _in_lists(graph: CentroidGraph, most: int, ratio: float, held: np.ndarray | None = None, least: int = 0):
+    """Repeat rows for each list whose centroid is at most ``ratio`` times as far as the nearest.
+
+    If these lists hold fewer than ``least`` vectors (``held`` by each), the next nearest lists are added until they do.
+    """
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for start in range(0, len(batch), 500):
                 rows = batch.iloc[start:start + 500]
-                ids, d = graph.search(np.array(rows["vector"].tolist(), float), most)
-                row, place = np.nonzero(d <= d[:, :1] * ratio)
-                yield rows.iloc[row].assign(list=ids[row, place])
+                vectors = np.array(rows["vector"].tolist(), float)
+                ids, d = graph.search(vectors, most)
+                near = d <= d[:, :1] * ratio
+                row, place = np.nonzero(near)
+                lists = ids[row, place]
+                if held is not None and len(short := np.flatnonzero((held[ids] * near).sum(axis=1) < least)):
+                    order = np.argsort(_distances(vectors[short], graph.centroids), axis=1, kind="stable")
+                    more, place = np.nonzero(np.cumsum(held[order], axis=1) - held[order] < least)
+                    row, lists = np.unique([np.append(row, short[more]), np.append(lists, order[more, place])], axis=1)
+                yield rows.iloc[row].assign(list=lists, nearest=lists == ids[row, 0])
     return assign
 
 
@@ -143,12 +153,15 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     graph = CentroidGraph(balanced_centroids(np.array(sample, float)) if sample else np.zeros((1, 1)))
 
     members = cut_lineage(kinds.mapInPandas(
-        _in_lists(graph, COPIES, COPY_RATIO), "vector_key string, vector array<double>, vec_ids array<long>, list int"))
+        _in_lists(graph, COPIES, COPY_RATIO), "vector_key string, vector array<double>, vec_ids array<long>, list int, nearest boolean"))
     parts = members.groupBy("list").agg(F.ceil(F.count("*") / _LIST_ROWS).alias("parts"))
+    held = np.zeros(len(graph.centroids), int)  # each vector counts in one list only
+    for r in members.where("nearest").groupBy("list").count().collect():
+        held[r["list"]] = r["count"]
     members = members.join(parts, "list").select(
         F.col("list").alias("list"), F.pmod(F.xxhash64("vector_key"), "parts").alias("part"), "vector", "vec_ids")
     probes = (asked.select("vector_key", "vector").dropDuplicates(["vector_key"])
-              .mapInPandas(_in_lists(graph, PROBES, PROBE_RATIO), "vector_key string, vector array<double>, list int")
+              .mapInPandas(_in_lists(graph, PROBES, PROBE_RATIO, held, k + 1), "vector_key string, vector array<double>, list int, nearest boolean")
               .join(parts.toDF("list", "parts"), "list")
               .select(F.col("list").alias("list"), "vector_key", "vector",
                       F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")))
