@@ -9,19 +9,23 @@ never hides a later one that fits. Each step is one exclusive running max over
 the customer's events, computed with range partitioning, so a heavy customer
 is spread over many tasks.
 
-A cohort definition is an OR of AND groups of (possibly negated) terms, each
-term a set of customers; membership is evaluated by joining the term sets to
-the population.
+A cohort definition is an OR of AND groups of (possibly negated) terms. "Did
+this at all" terms are conditions on single events, all evaluated as flags of
+one aggregate per customer; repeated deliveries can't change them, so events
+need no de-duplication. Longer funnels and attributes are sets of customers,
+joined to those flags.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventide.functions.time import to_micros
 from eventide.operators.prefix import running_aggs
 
 
@@ -47,14 +51,25 @@ def event_filter(conditions: dict[str, Column | None]) -> Column:
     return out
 
 
-def funnel_progress(events: DataFrame, steps: Sequence[str], within_us: int | None,
-                    order_cols: Sequence[str] = ("event_id",)) -> DataFrame:
-    """Events of the funnel's types with ``valid_<i>`` per step (the event ends a
+def is_step(step: str | Column) -> Column:
+    """A funnel step as a condition on the event row: an event type, or any condition (null is false)."""
+    return F.col("event_type") == step if isinstance(step, str) else F.coalesce(step, F.lit(False))
+
+
+def funnel_progress(events: DataFrame, steps: Sequence[str | Column], within_us: int | None,
+                    order_cols: Sequence[str] = ("event_id",), repeated: bool = False) -> DataFrame:
+    """Events of the funnel's steps with ``valid_<i>`` per step (the event ends a
     passing funnel of the first ``i`` steps) and ``start_<i>``, the time of the
-    latest valid end of step ``i - 1`` before it."""
-    ev = events.where(F.col("event_type").isin(list(dict.fromkeys(steps)))) \
-        .select("customer_id", "event_type", "ts_us", *order_cols)
-    ev = ev.withColumn("valid_1", F.col("event_type") == steps[0])
+    latest valid end of step ``i - 1`` before it.
+
+    With ``repeated``, ``events`` may hold an event several times.
+    """
+    flags = [F.coalesce(is_step(s), F.lit(False)).alias(f"_is_{i}") for i, s in enumerate(steps, start=1)]
+    ev = events.select("customer_id", "ts_us", *order_cols, *flags) \
+        .where(F.greatest("_is_1", *[f"_is_{i}" for i in range(1, len(steps) + 1)]))
+    if repeated:
+        ev = ev.distinct()
+    ev = ev.withColumn("valid_1", F.col("_is_1"))
     for i in range(2, len(steps) + 1):
         prev_end = F.when(F.col(f"valid_{i - 1}"), F.col("ts_us"))
         ev = ev.withColumn("_prev_end", prev_end)
@@ -65,16 +80,16 @@ def funnel_progress(events: DataFrame, steps: Sequence[str], within_us: int | No
         fits = F.col(f"start_{i}").isNotNull()
         if within_us is not None:
             fits = fits & (F.col("ts_us") - F.col(f"start_{i}") <= F.lit(within_us))
-        ev = ev.withColumn(f"valid_{i}", (F.col("event_type") == steps[i - 1]) & fits)
-    return ev.drop(*[c for c in ev.columns if c.startswith("_eventide_range")])
+        ev = ev.withColumn(f"valid_{i}", F.col(f"_is_{i}") & fits)
+    return ev.drop(*[c for c in ev.columns if c.startswith(("_eventide_range", "_is_"))])
 
 
-def funnel_completions(events: DataFrame, steps: Sequence[str], within_us: int | None,
-                       order_cols: Sequence[str] = ("event_id",)) -> DataFrame:
+def funnel_completions(events: DataFrame, steps: Sequence[str | Column], within_us: int | None,
+                       order_cols: Sequence[str] = ("event_id",), repeated: bool = False) -> DataFrame:
     """Customers passing the whole funnel: ``customer_id, started_us, completed_us`` of the
     earliest completing event and the latest previous-step end before it."""
     k = len(steps)
-    prog = funnel_progress(events, steps, within_us, order_cols).where(F.col(f"valid_{k}"))
+    prog = funnel_progress(events, steps, within_us, order_cols, repeated).where(F.col(f"valid_{k}"))
     start = F.col("ts_us") if k == 1 else F.col(f"start_{k}")
     first = F.min(F.struct("ts_us", *order_cols, start.alias("_start"))).alias("_first")
     return prog.groupBy("customer_id").agg(first).select(
@@ -119,12 +134,10 @@ def funnel_step_gaps(events: DataFrame, steps: Sequence[str], within_us: int | N
     return out
 
 
-def did_funnel(events: DataFrame, steps: Sequence[str], within_us: int | None = None,
-               order_cols: Sequence[str] = ("event_id",)) -> DataFrame:
-    """``customer_id`` of customers passing the funnel (one step: did the event at all)."""
-    if len(steps) == 1:
-        return events.where(F.col("event_type") == steps[0]).select("customer_id").distinct()
-    return funnel_completions(events, steps, within_us, order_cols).select("customer_id")
+def did_funnel(events: DataFrame, steps: Sequence[str | Column], within_us: int | None = None,
+               order_cols: Sequence[str] = ("event_id",), repeated: bool = False) -> DataFrame:
+    """``customer_id`` of customers passing the funnel."""
+    return funnel_completions(events, steps, within_us, order_cols, repeated).select("customer_id")
 
 
 def attribute_in(profiles: DataFrame, attribute: str, values: Sequence[str]) -> DataFrame:
@@ -134,29 +147,33 @@ def attribute_in(profiles: DataFrame, attribute: str, values: Sequence[str]) ->
 
 @dataclass
 class Term:
-    """A set of customers (``customer_id``) and whether the definition negates it."""
-    members: DataFrame
+    """One condition of a cohort and whether the definition negates it.
+
+    ``members`` is either a set of customers (``customer_id``) or a condition on
+    event rows, met by the customers with at least one such event.
+    """
+    members: DataFrame | Column
     negate: bool = False
 
 
-def evaluate_cohort(population: DataFrame, groups: Sequence[Sequence[Term]]) -> DataFrame:
-    """``customer_id, member``: OR over groups of AND over (possibly negated) terms."""
-    out = population.select("customer_id").distinct()
-    expr = None
-    n = 0
+def evaluate_cohort(events: DataFrame, groups: Sequence[Sequence[Term]]) -> DataFrame:
+    """``customer_id, member`` of every customer with events: OR over groups of AND over
+    (possibly negated) terms. Events may be repeated."""
+    terms = [t for group in groups for t in group]
+    did = [F.max(is_step(t.members)).alias(f"_t{i}") for i, t in enumerate(terms) if isinstance(t.members, Column)]
+    out = events.groupBy("customer_id").agg(*did) if did else events.select("customer_id").distinct()
+    for i, t in enumerate(terms):
+        if not isinstance(t.members, Column):
+            members = t.members.select("customer_id").distinct().withColumn(f"_t{i}", F.lit(True))
+            out = out.join(members, "customer_id", "left")
+    n, member = 0, F.lit(False)
     for group in groups:
-        conj = None
+        every = F.lit(True)
         for term in group:
-            flag = f"_t{n}"
-            n += 1
-            out = out.join(term.members.select("customer_id", F.lit(True).alias(flag)), "customer_id", "left")
-            has = F.coalesce(F.col(flag), F.lit(False))
-            has = ~has if term.negate else has
-            conj = has if conj is None else conj & has
-        conj = F.lit(True) if conj is None else conj
-        expr = conj if expr is None else expr | conj
-    expr = F.lit(False) if expr is None else expr
-    return out.select("customer_id", expr.alias("member"))
+            has = F.coalesce(F.col(f"_t{n}"), F.lit(False))
+            every, n = every & (~has if term.negate else has), n + 1
+        member = member | every
+    return out.select("customer_id", member.alias("member"))
 
 
 _UNIT_SECONDS = {"seconds": 1, "minutes": 60, "hours": 3600, "days": 86400, "weeks": 7 * 86400}
@@ -170,26 +187,62 @@ def duration_us(duration_filter: dict | None) -> int | None:
     return int(d["count"]) * _UNIT_SECONDS[d["units"]] * 1_000_000
 
 
-def definition_terms(definition: dict, events: DataFrame, profiles: DataFrame) -> list[list[Term]]:
-    """Cohort terms of a stored definition (``or_filters`` of ``and_filters``), built from
-    funnel (``funnel_steps``) and attribute (string ``equals``) filters."""
+def in_dates(date_filter: dict | None) -> Column:
+    """Events within ``{"from", "to"}``, ISO dates or times in UTC; the end is excluded and
+    a missing side is open."""
+    out = F.lit(True)
+    for side, holds in (("from", lambda ts, at: ts >= at), ("to", lambda ts, at: ts < at)):
+        if (date_filter or {}).get(side):
+            at = to_micros(_dt.datetime.fromisoformat(date_filter[side]))
+            out = out & holds(F.col("event_time"), F.timestamp_micros(F.lit(at)))
+    return out
+
+
+def _equals(value: Column, constraint: dict) -> Column:
+    if constraint.get("operator") != "equals":
+        raise ValueError(f"unsupported operator {constraint.get('operator')!r}")
+    return F.coalesce(value.isin(list(constraint["operands"])), F.lit(False))
+
+
+def step_condition(step: dict) -> Column:
+    """A funnel step ``{"type", "filter": [{"property", "constraint"}, ...]}`` as a condition on
+    event rows. A missing property or a null map fails its constraint."""
+    out = F.col("event_type") == step["type"]
+    for f in step.get("filter") or []:
+        out = out & _equals(F.try_element_at(F.col("properties"), F.lit(f["property"])), f["constraint"])
+    return out
+
+
+def definition_terms(definition: dict, events: DataFrame, profiles: DataFrame | None = None) -> list[list[Term]]:
+    """Cohort terms of a definition (``or_filters`` of ``and_filters``), built from funnel
+    filters (steps with property conditions, a date range, a time limit between steps) and
+    attribute filters (string ``equals``). Events may be repeated."""
     groups = []
     for or_item in definition.get("or_filters", []):
         terms = []
         for and_item in or_item.get("and_filters", []):
             f = and_item["filter"]
             if f["type"] == "funnel_steps":
-                if any(s.get("filter") for s in f["steps"]):
-                    raise ValueError("funnel steps with property conditions are not supported")
-                steps = [s["type"] for s in f["steps"]]
-                members = did_funnel(events, steps, duration_us(f.get("duration_filter")))
+                steps = [step_condition(s) & in_dates(f.get("date_filter")) for s in f["steps"]]
+                within = duration_us(f.get("duration_filter"))
+                members = steps[0] if len(steps) == 1 else did_funnel(events, steps, within, repeated=True)
             elif f["type"] == "attribute":
-                c = f["constraint"]
-                if c.get("operator") != "equals":
-                    raise ValueError(f"unsupported attribute operator {c.get('operator')!r}")
-                members = attribute_in(profiles, f["attribute"]["property"], c["operands"])
+                members = profiles.where(_equals(F.col(f["attribute"]["property"]), f["constraint"]))
             else:
                 raise ValueError(f"unsupported cohort filter {f['type']!r}")
             terms.append(Term(members, bool(and_item.get("negate", False))))
         groups.append(terms)
     return groups
+
+
+def labelled_cohort(definition: dict, events: DataFrame, profiles: DataFrame | None = None) -> DataFrame:
+    """``customer_id, label``: the eligible cohort of a definition, 1 for members of its target cohort.
+
+    The definition's own ``date_filter`` limits every event that either cohort looks at.
+    """
+    events = events.where(in_dates(definition.get("date_filter")))
+    eligible = evaluate_cohort(events, definition_terms(definition["eligible_customer_filter"], events, profiles))
+    target = evaluate_cohort(events, definition_terms(definition["target_customer_filter"], events, profiles))
+    return (eligible.where("member").select("customer_id")
+            .join(target, "customer_id")
+            .select("customer_id", F.col("member").cast("int").alias("label")))

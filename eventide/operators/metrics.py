@@ -40,6 +40,16 @@ def roc_auc(scored: DataFrame, groups: Sequence[str], score: str = "score", labe
                       "positives", auc.alias("auc"))
 
 
+def classifier_quality(scored: DataFrame, groups: Sequence[str], score: str = "score",
+                       label: str = "label") -> DataFrame:
+    """``*groups, rows, positives, error_rate, auc``: a score above one half predicts label 1."""
+    wrong = (F.col(score) > 0.5) != (F.col(label) == 1)
+    errors = scored.where(F.col(score).isNotNull() & F.col(label).isNotNull()).groupBy(*groups) \
+        .agg(F.avg(wrong.cast("double")).alias("error_rate"))
+    return roc_auc(scored, groups, score, label).join(errors, list(groups)) \
+        .select(*groups, "rows", "positives", "error_rate", "auc")
+
+
 def lift_points(scored: DataFrame, groups: Sequence[str], score: str = "score",
                 label: str = "label") -> DataFrame:
     """``*groups, point, x, y``: point 0 is (0, 0); point k follows the k-th distinct score,

@@ -22,12 +22,22 @@ def is_categorical(dtype: T.DataType) -> bool:
     return isinstance(dtype, T.StringType)
 
 
-def stack(df: DataFrame, columns: Sequence[str], value_type: str,
+#: Columns to profile: names of the table, or names with the expressions that compute
+#: them (needed where names differ only in case, as keys of JSON rows may).
+Columns = Sequence[str] | dict[str, Column]
+
+
+def column_values(columns: Columns) -> dict[str, Column]:
+    """The expression behind every named column."""
+    return columns if isinstance(columns, dict) else {c: F.col(f"`{c}`") for c in columns}
+
+
+def stack(df: DataFrame, columns: Columns, value_type: str,
           keep: Sequence[str] = ()) -> DataFrame:
     """One row per input row and column: ``*keep, column_name, value`` (cast to ``value_type``)."""
     cells = F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast(value_type).alias("value"))
-        for c in columns]))
+        F.struct(F.lit(c).alias("column_name"), value.cast(value_type).alias("value"))
+        for c, value in column_values(columns).items()]))
     return df.select(*keep, cells)
 
 
@@ -47,7 +57,7 @@ def column_profile(df: DataFrame) -> DataFrame:
         (F.col("_total") - F.col("_present")).alias("nulls"))
 
 
-def value_counts(df: DataFrame, columns: Sequence[str], value_type: str) -> DataFrame:
+def value_counts(df: DataFrame, columns: Columns, value_type: str) -> DataFrame:
     """``column_name, value, n`` for every distinct value of every column, NULL included."""
     return stack(df, columns, value_type).groupBy("column_name", "value") \
         .agg(F.count(F.lit(1)).alias("n"))

@@ -8,11 +8,11 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.time import to_micros
+from eventide.functions.time import micros, to_micros
 from eventide.operators import cohorts, timeline as tl
 from eventide.session import new_run_dir, read_table
 from eventide.sources.configs import job_config
-from eventide.sources.tracked import ORDER_COLS, tenant_events
+from eventide.sources.tracked import ORDER_COLS, tenant_events, tenant_rows
 
 INSTANCE, COMPANY = "EU1", "kelpie-labs"
 COHORT_CONFIG = "cohort-kelpie"
@@ -92,37 +92,72 @@ def funnel_step_timing(spark: SparkSession, data_dir: str,
 
 def cohort_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Membership of (did app_action AND NOT plan 'Free') OR (did first_dashboard_created)."""
-    ev = _events(spark, data_dir)
+    ev = _deliveries(spark, data_dir, INSTANCE, COMPANY)
     profiles = read_table(spark, data_dir, "customer_profiles")
     groups = [
-        [cohorts.Term(cohorts.did_funnel(ev, ["app_action"])),
+        [cohorts.Term(F.col("event_type") == "app_action"),
          cohorts.Term(cohorts.attribute_in(profiles, "plan", ["Free"]), negate=True)],
-        [cohorts.Term(cohorts.did_funnel(ev, ["first_dashboard_created"]))],
+        [cohorts.Term(F.col("event_type") == "first_dashboard_created")],
     ]
-    return cohorts.evaluate_cohort(ev.select("customer_id"), groups)
+    return cohorts.evaluate_cohort(ev, groups)
+
+
+def _deliveries(spark, data_dir, instance, company):
+    """The tenant's events as delivered, some more than once."""
+    return tenant_rows(read_table(spark, data_dir, "tracked_events"), instance, company) \
+        .withColumn("ts_us", micros("event_time"))
 
 
 def _cohort_membership(spark, data_dir, config_id=COHORT_CONFIG):
     cfg = job_config(spark, data_dir, config_id)
-    ev = tenant_events(read_table(spark, data_dir, "tracked_events"), cfg.instance, cfg.company)
-    profiles = read_table(spark, data_dir, "customer_profiles")
-    eligible = cohorts.evaluate_cohort(ev.select("customer_id"),
-                                       cohorts.definition_terms(cfg.eligible_filter, ev, profiles)) \
-        .where("member").select("customer_id")
-    target = cohorts.evaluate_cohort(eligible, cohorts.definition_terms(cfg.target_filter, ev, profiles))
-    return cfg, ev, target.select("customer_id", F.col("member").cast("int").alias("label"))
+    definition = {"eligible_customer_filter": cfg.eligible_filter, "target_customer_filter": cfg.target_filter}
+    return cfg, cohorts.labelled_cohort(definition, _deliveries(spark, data_dir, cfg.instance, cfg.company),
+                                        read_table(spark, data_dir, "customer_profiles"))
 
 
 def cohort_label(spark: SparkSession, data_dir: str, config_id: str = COHORT_CONFIG) -> DataFrame:
     """The job's eligible cohort labelled by membership of its target cohort."""
-    return _cohort_membership(spark, data_dir, config_id)[2]
+    return _cohort_membership(spark, data_dir, config_id)[1]
+
+
+def _did(steps: list[dict], dates: dict | None = None, within_days: int | None = None) -> dict:
+    """A cohort of the customers who passed one funnel."""
+    limit = {"enabled": within_days is not None, "duration": {"count": within_days, "units": "days"}}
+    return {"or_filters": [{"and_filters": [{"negate": False, "filter": {
+        "type": "funnel_steps", "steps": steps, "duration_filter": limit, "date_filter": dates or {}}}]}]}
+
+
+def _step(event_type: str, **properties: str) -> dict:
+    return {"type": event_type, "filter": [
+        {"property": name, "constraint": {"type": "string", "operator": "equals", "operands": [value]}}
+        for name, value in properties.items()]}
+
+
+#: Customers who got an e-mail in February, and whether they paid in euros within 30 days of one.
+CAMPAIGN_RESPONSE = {
+    "date_filter": {"from": "2026-02-01", "to": "2026-03-30"},
+    "eligible_customer_filter": _did([_step("campaign", status="delivered", channel="email")],
+                                     dates={"to": "2026-03-01"}),
+    "target_customer_filter": _did([_step("campaign", status="delivered", channel="email"),
+                                    _step("payment", currency="EUR")], within_days=30),
+}
+
+
+def campaign_response_label(spark: SparkSession, data_dir: str, definition: dict | None = None) -> DataFrame:
+    """Customers whom a campaign reached, labelled by whether they paid afterwards.
+
+    Date ranges, property conditions and the time limit all come from the cohort
+    definition, :data:`CAMPAIGN_RESPONSE` by default.
+    """
+    return cohorts.labelled_cohort(definition or CAMPAIGN_RESPONSE, _deliveries(spark, data_dir, INSTANCE, COMPANY))
 
 
 def cohort_feature_table(spark: SparkSession, data_dir: str, config_id: str = COHORT_CONFIG) -> DataFrame:
     """Training table of a cohort job: eligible customers, their label, and event features
     measured before an anchor -- the target funnel's completion for members, ``as_of``
     for the rest -- over the job's allowed event types and windows."""
-    cfg, ev, labelled = _cohort_membership(spark, data_dir, config_id)
+    cfg, labelled = _cohort_membership(spark, data_dir, config_id)
+    ev = tenant_events(read_table(spark, data_dir, "tracked_events"), cfg.instance, cfg.company)
     funnel = [a["filter"] for g in cfg.target_filter["or_filters"] for a in g["and_filters"]
               if a["filter"]["type"] == "funnel_steps"][0]
     steps = [s["type"] for s in funnel["steps"]]
@@ -235,3 +270,20 @@ SELECT e.customer_id,
        (e.customer_id IN (SELECT customer_id FROM passed) AND e.customer_id IN (SELECT customer_id FROM free))::INTEGER AS label
 FROM eligible e
 """
+
+#: Every pair of an e-mail and a later payment is tried.
+CAMPAIGN_RESPONSE_LABEL_SQL = """
+WITH ev AS (
+  SELECT customer_id, event_type, event_time, event_id, properties FROM tracked_events
+  WHERE instance = 'EU1' AND company = 'kelpie-labs' AND customer_id IS NOT NULL
+    AND event_time >= TIMESTAMPTZ '2026-02-01 00:00:00+00' AND event_time < TIMESTAMPTZ '2026-03-30 00:00:00+00'
+),
+mail AS (SELECT * FROM ev WHERE event_type = 'campaign' AND properties['status'] = 'delivered'
+                            AND properties['channel'] = 'email'),
+pay AS (SELECT * FROM ev WHERE event_type = 'payment' AND properties['currency'] = 'EUR'),
+target AS (SELECT DISTINCT customer_id FROM mail JOIN pay USING (customer_id)
+           WHERE (pay.event_time, pay.event_id) > (mail.event_time, mail.event_id)
+             AND epoch_us(pay.event_time) - epoch_us(mail.event_time) <= 30 * 86400000000)
+SELECT DISTINCT customer_id, (customer_id IN (SELECT customer_id FROM target))::INTEGER AS label
+FROM mail WHERE event_time < TIMESTAMPTZ '2026-03-01 00:00:00+00'
+"""

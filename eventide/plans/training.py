@@ -10,11 +10,12 @@ reporting see exactly the same rows and the big input is scanned once.
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.operators import models, sampling, trees
+from eventide.operators import metrics, models, sampling, trees
 from eventide.session import new_run_dir, read_table
 
 #: Columns that are never model inputs: the id, the label source, the label and the anchor time.
@@ -114,6 +115,33 @@ def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.logistic_weights(spark, models.fit_logistic_regression(train, names), names)
 
 
+def model_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit the three candidate models on one half of the table and compare them on both halves.
+
+    The models, and every row's score by each of them (its predicted rate of
+    label 1), are written under ``out_dir``; the metrics are computed from the
+    written scores.
+    """
+    out_dir = out_dir or new_run_dir(spark, "model-comparison")
+    rows = _rows(spark, data_dir)
+    names = feature_column_names(rows)
+    _filled_labelled(rows, sampling.binary_label(), names).withColumn("split", sampling.split_column("customer_id")) \
+        .write.parquet(f"{out_dir}/rows")
+    rows = spark.read.parquet(f"{out_dir}/rows")
+    train = rows.where(F.col("split") == "training")
+    rate = vector_to_array("probability")[1]
+    candidates = {"tree_classifier": (models.fit_tree_classifier, rate),
+                  "tree_regressor": (models.fit_tree_regressor, F.col("prediction")),
+                  "logistic_regression": (models.fit_logistic_regression, rate)}
+    for name, (fit, score) in candidates.items():
+        model = fit(train, names)
+        models.save_model(model, f"{out_dir}/models/{name}")
+        model.transform(models.assemble(rows, names)) \
+            .select("customer_id", "split", "label", score.alias("score")).write.parquet(f"{out_dir}/scores/model={name}")
+    scores = spark.read.parquet(f"{out_dir}/scores")
+    return metrics.classifier_quality(scores, ["model", "split"])
+
+
 def fit_segment_tree(spark: SparkSession, table: DataFrame, label_col, features: list[str],
                      out_dir: str, cap: int = sampling.DEFAULT_CLASS_CAP,
                      age_prefixes=("last_", "first_", "dLast_", "dFirst_")):
@@ -186,7 +214,6 @@ def churn_segment_report(spark: SparkSession, data_dir: str, out_dir: str | None
 def segment_tree_quality(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quality of the segment tree on both halves: rows are scored with their leaf's
     positive rate among training rows, then ``split, rows, positives, auc, lift_x, lift_y``."""
-    from eventide.operators import metrics
     out_dir = out_dir or new_run_dir(spark, "segment-tree-quality")
     rows = _rows(spark, data_dir)
     names = [c for c in feature_column_names(rows)

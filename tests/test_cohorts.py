@@ -13,6 +13,7 @@ CASES = [
     ("funnel_step_counts", jobs.funnel_step_counts, jobs.FUNNEL_STEP_COUNTS_SQL),
     ("cohort_filter", jobs.cohort_filter, jobs.COHORT_FILTER_SQL),
     ("cohort_label", jobs.cohort_label, jobs.COHORT_LABEL_SQL),
+    ("campaign_response_label", jobs.campaign_response_label, jobs.CAMPAIGN_RESPONSE_LABEL_SQL),
 ]
 
 
@@ -74,3 +75,19 @@ def test_cohort_segment_report_laws(spark, sf001):
         kids = [rep[c] for c in (2 * nid, 2 * nid + 1) if c in rep]
         if kids:
             assert r["n_pos"] == sum(k["n_pos"] for k in kids) and r["n_neg"] == sum(k["n_neg"] for k in kids)
+
+
+def test_ranges_and_step_conditions_come_from_the_definition(spark):
+    def at(text):
+        return f"TIMESTAMP '{text}'"
+    rows = [("on_time", 1, "campaign", at("2026-02-10 00:00:00"), "email"), ("on_time", 2, "payment", at("2026-03-12 00:00:00"), "EUR"),
+            ("too_late", 3, "campaign", at("2026-02-10 00:00:00"), "email"), ("too_late", 4, "payment", at("2026-03-12 00:00:01"), "EUR"),
+            ("dollars", 5, "campaign", at("2026-02-10 00:00:00"), "email"), ("dollars", 6, "payment", at("2026-02-11 00:00:00"), "USD"),
+            ("in_march", 7, "campaign", at("2026-03-01 00:00:00"), "email"),
+            ("in_january", 8, "campaign", at("2026-01-31 23:59:59"), "email")]
+    # Made-up events; every one says 'delivered', and holds its last value under both names.
+    ev = spark.sql(" UNION ALL ".join(
+        f"SELECT '{c}' AS customer_id, {i}L AS event_id, '{t}' AS event_type, {ts} AS event_time, unix_micros({ts}) AS ts_us, "
+        f"map('status', 'delivered', 'channel', '{v}', 'currency', '{v}') AS properties" for c, i, t, ts, v in rows))
+    got = cohorts.labelled_cohort(jobs.CAMPAIGN_RESPONSE, ev.unionByName(ev)).collect()
+    assert sorted(tuple(r) for r in got) == [("dollars", 0), ("on_time", 1), ("too_late", 0)]

@@ -8,6 +8,8 @@ CASES = [
     ("dedup_tracked_events", jobs.dedup_tracked_events, jobs.DEDUP_TRACKED_EVENTS_SQL),
     ("event_type_inventory", jobs.event_type_inventory, jobs.EVENT_TYPE_INVENTORY_SQL),
     ("property_value_profile", jobs.property_value_profile, jobs.PROPERTY_VALUE_PROFILE_SQL),
+    ("weekly_retention", jobs.weekly_retention, jobs.WEEKLY_RETENTION_SQL),
+    ("merge_customer_ids", jobs.merge_customer_ids, jobs.MERGE_CUSTOMER_IDS_SQL),
 ]
 
 
@@ -38,3 +40,15 @@ def test_approx_customers_within_five_percent(spark, sf001):
         r = got[(inst, comp, typ)]
         assert r["events"] == events
         assert abs(r["customers_estimate"] - customers) <= 0.05 * customers
+
+
+def test_merged_store_changes_only_ids(spark, sf001, tmp_path):
+    ids = jobs.merge_customer_ids(spark, sf001, str(tmp_path))
+    before = spark.read.parquet(f"{sf001}/tracked_events.parquet")
+    after = spark.read.parquet(f"{tmp_path}/tracked_events")
+    assert after.columns == before.columns and after.count() == before.count()
+    changed = ids.where(F.col("customer_id") != F.col("merged_id")).count()
+    assert changed > 0
+    assert after.select("customer_id").distinct().join(ids.where("customer_id <> merged_id"), "customer_id").count() == 0
+    rest = [c for c in before.columns if c not in ("customer_id", "properties")]
+    assert before.select(rest).exceptAll(after.select(rest)).count() == 0

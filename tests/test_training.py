@@ -147,3 +147,28 @@ def test_tree_classifier_model_reloads(spark, sf001, tmp_path):
     assert model.numNodes == nodes.count()
     ids = {r["node_id"] for r in nodes.collect()}
     assert all(n < 64 for n in ids) and 1 in ids
+
+
+def test_logistic_regression_finds_the_signs_of_its_weights(spark):
+    # Made-up rows: "up" raises the chance of label 1, "down" lowers it, "none" does nothing.
+    rows = [(float(i % 10), float(i * 7 % 10), float(i * 3 % 2), int((i % 10) - (i * 7 % 10) > 0)) for i in range(400)]
+    df = spark.createDataFrame(rows, "up double, down double, none double, label int")
+    names = ["up", "down", "none"]
+    weights = {r["feature"]: r["weight"] for r in
+               models.logistic_weights(spark, models.fit_logistic_regression(df, names), names).collect()}
+    assert weights["up"] > 0.1 and weights["down"] < -0.1 and abs(weights["none"]) < 0.1
+
+
+def test_model_comparison_follows_from_written_scores(spark, sf001, tmp_path):
+    report = {(r["model"], r["split"]): r for r in jobs.model_comparison(spark, sf001, str(tmp_path)).collect()}
+    assert len(report) == 6
+    scores = spark.read.parquet(f"{tmp_path}/scores").collect()
+    for (model, split), r in report.items():
+        mine = [(s["score"], s["label"]) for s in scores if (s["model"], s["split"]) == (model, split)]
+        good, bad = ([x for x, y in mine if y == label] for label in (1, 0))
+        wins = sum((g > b) + (g == b) / 2 for g in good for b in bad)
+        assert (r["rows"], r["positives"]) == (len(mine), len(good))
+        assert r["auc"] == pytest.approx(wins / (len(good) * len(bad)))
+        assert r["error_rate"] == pytest.approx(sum((x > 0.5) != (y == 1) for x, y in mine) / len(mine))
+        if split == "training" and model != "logistic_regression":
+            assert r["auc"] >= 0.5 and r["error_rate"] <= min(len(good), len(bad)) / len(mine)
