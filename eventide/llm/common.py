@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,3 +50,13 @@ def row_key() -> list:
     """Columns that tell rows apart by ``doc_id`` and ``text``, nulls included; equal rows share them."""
     return [F.coalesce(F.col("doc_id").cast("string"), F.lit("null")).alias("id_key"),
             F.xxhash64(F.col("text").isNull(), "text").alias("text_key")]
+
+
+def text_slices(batches: Iterator[pa.RecordBatch], text_bytes: int = 2_000_000) -> Iterator[pa.RecordBatch]:
+    """The same rows in pieces of about ``text_bytes`` of ``text``."""
+    for batch in batches:
+        size = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False))
+        cuts = np.flatnonzero(np.diff(size // text_bytes)) + 1
+        for a, b in zip([0, *cuts], [*cuts, batch.num_rows]):
+            if b > a:
+                yield batch.slice(a, b - a)

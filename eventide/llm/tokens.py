@@ -22,13 +22,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.common import documents
+from eventide.llm.common import documents, text_slices
 from eventide.session import new_run_dir
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
 _CACHED_WORDS = 350_000
-_SLICE_BYTES = 2_000_000
 _BLOCK_IDS = 1 << 18
 _FILE_SCHEMA = ("part int, first_id long, n_ids long, bits int, doc_ids array<long>, ends array<long>, packed binary")
 
@@ -107,22 +106,12 @@ def _encoder(path: str) -> WordEncoder:
     return _ENCODERS[path]
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in pieces of about ``_SLICE_BYTES`` of text."""
-    for batch in batches:
-        size = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False))
-        cuts = np.flatnonzero(np.diff(size // _SLICE_BYTES)) + 1
-        for a, b in zip([0, *cuts], [*cuts, batch.num_rows]):
-            if b > a:
-                yield batch.slice(a, b - a)
-
-
 def _write_blocks(path: str, end_id: int, bits: int):
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         part, encoder, first = TaskContext.get().partitionId(), _encoder(path), 0
-        for rows in _slices(batches):
+        for rows in text_slices(batches):
             ids, n = encoder.encode(rows["text"])
             ids = np.insert(ids, np.cumsum(n), end_id)
             ends = np.cumsum(n + 1)
