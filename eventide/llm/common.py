@@ -62,18 +62,20 @@ def text_slices(batches: Iterator[pa.RecordBatch], text_bytes: int = 2_000_000)
                 yield batch.slice(a, b - a)
 
 
-def word_pieces(texts: pa.Array, spaces: bytes = b" ", marks: bytes = b"") -> tuple[pa.Array, np.ndarray]:
+def word_pieces(texts: pa.Array, spaces: bytes = b" ", marks: bytes = b"", lower: bool = False) -> tuple[pa.Array, np.ndarray]:
     """``texts`` cut before every one of ``spaces`` that follows a visible character, and the number of pieces of each.
 
     Common tokenizers never join what stands on both sides of such a cut, so a text's tokens are those of its pieces,
     of which a corpus has far fewer different ones. With ``marks``, there is also a cut before each of these
-    that follows an ASCII letter or digit. Empty texts have no pieces; nulls count as empty.
+    that follows an ASCII letter or digit. ``lower`` turns A-Z into a-z. Empty texts have no pieces; nulls count as empty.
     """
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     _, offsets, data = texts.buffers()
     ends = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
     raw = np.frombuffer(data, np.uint8)[ends[0]:ends[-1]] if data else np.zeros(0, np.uint8)
     ends = ends - ends[0]
+    if lower:
+        raw = raw + np.uint8(32) * ((raw >= 65) & (raw <= 90))
     kind = np.zeros(256, np.uint8)
     kind[0x21:0x7F] = 1
     kind[[c for c in range(128) if chr(c).isalnum()]] = 3

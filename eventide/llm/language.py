@@ -26,9 +26,11 @@ from pyspark.sql import functions as F
 from eventide.llm.common import documents, text_slices, word_pieces
 
 TRAINING_DOCUMENTS, TRAINING_WORDS = 4000, 30_000
-LONGEST, STATES = 32, 24
+LONGEST, STATES = 32, 16
 UNKNOWN = "und"
-_ROUNDS, _BATCH, _RATE = 500, 768, 0.01
+_ROUNDS, _RATE = 450, 0.01
+#: Words read at once. Products of matrices this small stay on one thread, beside Spark's other tasks.
+_BATCH = 320
 #: Positions that count as one independent piece of evidence, since those of a word say much the same.
 _ALIKE = 6.0
 _CACHED_WORDS = 400_000
@@ -85,7 +87,7 @@ def read(x: np.ndarray, live: np.ndarray, p: dict[str, np.ndarray], way: str, ke
 
 def learn_back(x: np.ndarray, live: np.ndarray, p: dict[str, np.ndarray], way: str, kept: list, slope: np.ndarray) -> dict[str, np.ndarray]:
     """Slopes of one direction's weights, from those of its states, last byte first."""
-    of_bytes, of_states = np.zeros_like(p[way + "bytes"]), np.zeros_like(p[way + "states"])
+    of_states, of_seen = np.zeros_like(p[way + "states"]), []
     carried = np.zeros((x.shape[1], STATES), np.float32)
     for t in range(len(live) - 1, -1, -1):
         k = live[t]
@@ -95,9 +97,15 @@ def learn_back(x: np.ndarray, live: np.ndarray, p: dict[str, np.ndarray], way: s
         d_seen = np.concatenate([d * (fresh - before) * update * (1 - update), d_fresh * held * reset * (1 - reset), d_fresh], axis=1)
         d_held = d_seen.copy()
         d_held[:, 2 * STATES:] *= reset
-        np.add.at(of_bytes, x[t, :k], d_seen)
+        of_seen.append(d_seen)
         of_states += before.T @ d_held
         carried[:k] = d * (1 - update) + d_held @ p[way + "states"].T
+    # Slopes of equal bytes are added up in sorted order.
+    read_bytes = np.concatenate([x[t, :live[t]] for t in range(len(live) - 1, -1, -1)])
+    order = np.argsort(read_bytes, kind="stable")
+    kinds, first = np.unique(read_bytes[order], return_index=True)
+    of_bytes = np.zeros_like(p[way + "bytes"])
+    of_bytes[kinds] = np.add.reduceat(np.concatenate(of_seen)[order], first, axis=0)
     return {way + "bytes": of_bytes, way + "states": of_states}
 
 
@@ -120,7 +128,7 @@ def slopes(x: np.ndarray, live: np.ndarray, language: np.ndarray, p: dict[str, n
     wanted = np.eye(logs.shape[2], dtype=np.float32)[language]
     miss = (np.exp(logs) - wanted[None]) * there[..., None] / there.sum()
     d_states = miss @ p["out"].T
-    d = {"out": np.tensordot(states, miss, ([0, 1], [0, 1])), "bias": miss.sum(axis=(0, 1))}
+    d = {"out": np.einsum("tns,tnc->sc", states, miss), "bias": miss.sum(axis=(0, 1))}
     d |= learn_back(x, live, p, "ahead_", kept[0], d_states[..., :STATES])
     d |= learn_back(_backwards(x, size), live, p, "back_", kept[1], _backwards(d_states[..., STATES:], size))
     return -float((logs * wanted[None] * there[..., None]).sum() / there.sum()), d
@@ -136,10 +144,12 @@ class LanguageModel:
     def evidence(self, words: list[bytes]) -> np.ndarray:
         """For each word, the sum of its positions' log probabilities."""
         out = np.zeros((len(words), len(self.languages)), np.float32)
-        for at in range(0, len(words), 4096):
-            x, live, order = as_matrix(words[at:at + 4096])
+        words = np.array(words, object)
+        by_size = np.argsort(np.fromiter(map(len, words), np.int64, len(words)), kind="stable")
+        for at in range(0, len(words), _BATCH):
+            x, live, order = as_matrix(words[by_size[at:at + _BATCH]].tolist())
             logs, _, size = label(x, live, self.weights)
-            out[at + order] = (logs * (np.arange(len(x))[:, None] < size[None])[..., None]).sum(axis=0)
+            out[by_size[at + order]] = (logs * (np.arange(len(x))[:, None] < size[None])[..., None]).sum(axis=0)
         return out
 
 

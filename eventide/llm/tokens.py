@@ -22,12 +22,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.common import documents, text_slices
+from eventide.llm.common import documents, text_slices, word_pieces
 from eventide.session import new_run_dir
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
 _CACHED_WORDS = 350_000
+#: New words encoded in one call.
+_JOINED = 500
 _BLOCK_IDS = 1 << 18
 _FILE_SCHEMA = ("part int, first_id long, n_ids long, bits int, doc_ids array<long>, ends array<long>, packed binary")
 
@@ -65,34 +67,54 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.by_word = bool(getattr(self.tokenizer.model, "end_of_word_suffix", None))
-        self.cache: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, np.uint32).tobytes()
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        special = [(i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special]
+        #: A special token never joins with its neighbours, so it can stand between words that are encoded together.
+        self.between_id, self.between = special[0] if special else (None, None)
+        self.lower = self._encode(["A"])[0].tolist() == self._encode(["a"])[0].tolist()
+        self._forget()
+
+    def _forget(self) -> None:
+        self.numbers: dict[str, int] = {}
+        self.ids, self.size = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _remember(self, words: list[str]) -> None:
+        """Encode new words, many at once; those that could hold a special token themselves go alone."""
+        alone = [w for w in words if self.between is None or self.between[:2] in w]
+        rest = [w for w in words if self.between is not None and self.between[:2] not in w]
+        found = self._encode(alone)
+        size = [np.array([len(x) for x in found], np.int64)]
+        for ids in self._encode([self.between.join(rest[i:i + _JOINED]) for i in range(0, len(rest), _JOINED)]):
+            cuts = np.flatnonzero(ids == self.between_id)
+            size.append(np.diff(np.concatenate([[-1], cuts, [len(ids)]])) - 1)
+            found.append(ids[ids != self.between_id])
+        self.numbers.update(zip([*alone, *rest], range(len(self.size), len(self.size) + len(words))))
+        self.ids, self.size = np.concatenate([self.ids, *found]), np.concatenate([self.size, *size])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in a row, and the number of ids of each text."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         if not self.by_word:
-            found = self._ids(texts.to_pylist())
-            return np.frombuffer(b"".join(found), np.uint32), np.array([len(x) // 4 for x in found], np.int64)
-        words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
-        coded = words.flatten().dictionary_encode()
+            found = self._encode(texts.to_pylist())
+            return np.concatenate([np.zeros(0, np.uint32), *found]), np.array([len(x) for x in found], np.int64)
+        # Where case doesn't matter, this only makes more words equal. Special tokens must stay as they are.
+        lower = self.lower and not pc.any(pc.match_substring(texts, (self.between or "")[:2])).as_py()
+        words, n_words = word_pieces(texts, b" \n", b".,;:!?", lower)
+        coded = words.dictionary_encode()
         kinds = coded.dictionary.to_pylist()
-        if len(self.cache) > _CACHED_WORDS:
-            self.cache = {}
-        new = [w for w in kinds if w not in self.cache]
-        self.cache.update(zip(new, self._ids(new)))
-        known = [self.cache[w] for w in kinds]
-        flat = np.frombuffer(b"".join(known), np.uint32)
-        length = np.fromiter(map(len, known), np.int64, len(known)) // 4
-        start = np.cumsum(length) - length
-        at = coded.indices.to_numpy()
-        n = length[at]
+        if len(self.numbers) > _CACHED_WORDS:
+            self._forget()
+        new = [w for w in kinds if w not in self.numbers]
+        if new:
+            self._remember(new)
+        at = np.array([self.numbers[w] for w in kinds], np.int64)[coded.indices.to_numpy()] if kinds else np.zeros(0, np.int64)
+        n = self.size[at]
         ends = np.concatenate([[0], np.cumsum(n)])
-        ids = flat[np.arange(ends[-1]) + np.repeat(start[at] - ends[:-1], n)]
-        return ids, np.diff(ends[words.offsets.to_numpy() - words.offsets[0].as_py()])
+        first = (np.cumsum(self.size) - self.size)[at]
+        ids = self.ids[np.arange(ends[-1]) + np.repeat(first - ends[:-1], n)]
+        return ids, np.diff(ends[np.concatenate([[0], np.cumsum(n_words)])])
 
 
 _ENCODERS: dict[str, WordEncoder] = {}
