@@ -1,13 +1,13 @@
-"""Group near copies: an exact similarity join on five-word shingles.
+"""Group near copies: a MinHash LSH forest finds texts that may be alike, exact comparison decides.
 
-All shingles have one order, rare ones first. Two texts of the wanted similarity then have a shingle in common among the
-first few of each (their prefixes), so only texts that meet in the cell of a prefix shingle are compared, on their whole
-sets of shingles. Which shingles are common is estimated from a sample; that decides how many texts meet, not
-which links are found.
+Every text gets ``TREES`` labels of up to ``DEPTH`` minima of hashed five-word shingles. Texts with the same beginning of a
+label lie under one node of that tree. The longer the common beginning, the fewer texts meet by chance, but the more
+near copies are missed; so beginnings are shortened from the full depth until the wanted recall is reached.
 
-Texts of small cells are paired one by one. Large cells, as groups of many edited copies have, are cut into blocks, and
-each two blocks are compared as matrices, which return a count and a group for each text, not a row for each pair.
-Groups are the connected components of the links.
+Texts that meet in any tree, directly or through others, form a *neighbourhood*. Each text's set of shingles is sent
+there once, and all texts of a neighbourhood are compared; large ones are cut into blocks, and each two blocks are compared
+as matrices, which return a count and a group for each text, not a row for each pair. Groups are the connected
+components of the links.
 
 Equal texts are one node of that graph. A text of fewer than five words is one shingle. Texts without words, null ones
 too, are not alike: each is a group of its own.
@@ -29,10 +29,10 @@ from eventide.session import cut_lineage
 
 SHINGLE = 5
 SIMILARITY = 0.8
-#: Texts from which common shingles are estimated, and how many of those are kept.
-SAMPLE, COMMON = 10_000, 200_000
-#: Texts up to which a cell is small, and texts in a block of a larger one.
-SMALL, BLOCK = 50, 500
+#: Trees, the full length of their labels, and the share of links to be found.
+TREES, DEPTH, RECALL = 40, 10, 0.99
+#: Texts, and shingles of all texts, in a block of a neighbourhood.
+BLOCK, BLOCK_SHINGLES = 500, 1_000_000
 _SLICE_ROWS = 100
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -74,33 +74,35 @@ def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(values))
 
 
-def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, hashes, _ in _slices(batches):
-        kinds, n = np.unique(hashes, return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(kinds), pa.array(n)], ["shingle", "n"])
-
-
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for keys, hashes, text in _slices(batches):
         yield pa.RecordBatch.from_arrays([keys, _lists(hashes, np.bincount(text))], ["text_key", "shingles"])
 
 
-def _prefixes(common: np.ndarray, ranks: np.ndarray, similarity: float):
-    """The first shingles of each text, of which similar texts share one; ``common`` ones (sorted) come last, by rank."""
-    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def prefix_length(similarity: float, recall: float = RECALL) -> int:
+    """The longest beginning of labels at which texts of ``similarity`` still meet in some tree with probability ``recall``."""
+    return next((d for d in range(DEPTH, 1, -1) if 1 - (1 - similarity ** d) ** TREES >= recall), 1)
+
+
+def _nodes(depth: int):
+    """The node of each text in every tree, ``depth`` steps from the root, and its number of different shingles."""
+    factors = np.random.default_rng(5).integers(1 << 62, size=(TREES, depth), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+    def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, hashes, text in _slices(batches):
-            rank = np.zeros(len(hashes), np.int64)
-            if len(common):
-                at = np.minimum(np.searchsorted(common, hashes), len(common) - 1)
-                rank = np.where(common[at] == hashes, ranks[at], 0)
-            hashes = hashes[np.lexsort((hashes, rank, text))]
             size = np.bincount(text)
-            length = size - np.ceil(similarity * size - 1e-6).astype(int) + 1
-            place = np.arange(len(hashes)) - np.repeat(np.cumsum(size) - size, size)
-            length = np.minimum(length, size)
-            yield pa.RecordBatch.from_arrays([keys, pa.array(size), _lists(hashes[place < np.repeat(length, size)], length)],
-                                             ["text_key", "size", "prefix"])
-    return first
+            first = np.cumsum(size) - size
+            mixed = hashes.view(np.uint64)
+            out = np.zeros((len(size), TREES), np.uint64)
+            for tree in range(TREES):
+                node = np.full(len(size), tree, np.uint64)
+                for factor in factors[tree]:
+                    least = np.minimum.reduceat((mixed * factor) >> np.uint64(24), first)
+                    node = (node ^ (node >> np.uint64(29)) ^ least) * _MIX
+                out[:, tree] = node
+            yield pa.RecordBatch.from_arrays([keys, pa.array(size), _lists(out.view(np.int64).ravel(), np.full(len(size), TREES))],
+                                             ["text_key", "size", "nodes"])
+    return nodes
 
 
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -121,23 +123,26 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _compare_blocks(similarity: float):
-    """Links between two blocks of a cell, or within one: ``text_key``, ``group`` and ``n_links`` of each linked text."""
-    def compare(cell: pa.Table) -> pa.Table:
-        cell = cell.combine_chunks()
-        arrays = lambda name: [x.values.to_numpy() for x in cell[name]]
-        keys, block, sets = cell["text_key"].to_numpy(), cell["block"].to_numpy(), arrays("shingles")
-        size, both = np.array([len(x) for x in sets], float), _overlaps(sets).astype(float)
-        linked = both >= similarity * (size[:, None] + size[None] - both)
-        # Texts may meet in several large cells: the one with the smallest shingle counts them.
-        linked &= _overlaps([x[x < cell["token"][0].as_py()] for x in arrays("large")]) == 0
-        if cell["low"][0] != cell["high"][0]:
-            linked &= block[:, None] != block[None]
-        np.fill_diagonal(linked, False)
-        group, before = keys, None
-        while before is None or (group != before).any():
-            before, group = group, np.minimum(group, np.where(linked, group[None], np.iinfo(np.int64).max).min(axis=1))
-        n = linked.sum(axis=1)
-        return pa.table({"text_key": keys[n > 0], "group": group[n > 0], "n_links": n[n > 0]})
+    """Links within neighbourhoods, or between two blocks of one: ``text_key``, ``group`` and ``n_links`` of each linked text."""
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("near").combine_chunks()
+        near, keys, block = (table[c].to_numpy() for c in ("near", "text_key", "block"))
+        sets = [x.values.to_numpy() for x in table["shingles"]]
+        across = table["low"][0] != table["high"][0]
+        found = [(np.zeros(0, np.int64),) * 3]
+        cuts = np.flatnonzero(np.diff(near)) + 1
+        for here in map(slice, [0, *cuts], [*cuts, len(near)]):
+            size, both = np.array([len(x) for x in sets[here]], float), _overlaps(sets[here]).astype(float)
+            linked = both >= similarity * (size[:, None] + size[None] - both)
+            if across:
+                linked &= block[here, None] != block[None, here]
+            np.fill_diagonal(linked, False)
+            group, before = keys[here], None
+            while before is None or (group != before).any():
+                before, group = group, np.minimum(group, np.where(linked, group[None], np.iinfo(np.int64).max).min(axis=1))
+            n = linked.sum(axis=1)
+            found.append((keys[here][n > 0], group[n > 0], n[n > 0]))
+        return pa.table(dict(zip(("text_key", "group", "n_links"), map(np.concatenate, zip(*found)))))
     return compare
 
 
@@ -147,41 +152,25 @@ def similar_texts(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     Rows have ``text_key``, ``group`` (a text key it is connected with, or its own) and ``n_links``; a text may have several.
     """
     texts = docs.where(F.col("text").isNotNull()).select(F.xxhash64("text").alias("text_key"), "text")
-    every = max(1, docs.count() // SAMPLE)
-    common = (texts.where(F.pmod("text_key", F.lit(every)) == 0).dropDuplicates(["text_key"]).mapInArrow(_counts, "shingle long, n long")
-              .groupBy("shingle").agg(F.sum("n").alias("n")).where("n > 2").orderBy(F.desc("n"), "shingle").limit(COMMON)
-              .toPandas().sort_values("shingle"))
-    prefixes = cut_lineage(texts.mapInArrow(_prefixes(common["shingle"].to_numpy(np.int64), common["n"].to_numpy(np.int64), similarity),
-                                            "text_key long, size long, prefix array<long>").dropDuplicates(["text_key"]))
-    places = prefixes.select("text_key", "size", F.posexplode("prefix").alias("place", "token"))
-    cells = with_size(places.groupBy("token").agg(F.count("*").alias("n")).where("n > 1"))
-    members = cut_lineage(places.join(cells, "token"))
-    large = with_size(members.where(F.col("n") > SMALL).groupBy("text_key").agg(F.collect_list("token").alias("large")))
-    none = F.expr("cast(array() as array<long>)")
-    members = cut_lineage(members.join(large, "text_key", "left").withColumn("large", F.coalesce("large", none)))
-
-    # The first shingle that two texts share leaves room for enough others behind it.
-    one, other = (members.where(F.col("n") <= SMALL).select("token", *[F.col(c).alias(f"{c}_{x}") for c in ("text_key", "size", "place", "large")])
-                  for x in "ab")
-    most = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
-    pairs = cut_lineage(
-        one.join(other, "token").where("text_key_a < text_key_b")
-        .where(most >= similarity * (F.col("size_a") + F.col("size_b") - most) - 1e-6)
-        .where(~F.arrays_overlap("large_a", "large_b")).select(F.col("text_key_a").alias("a"), F.col("text_key_b").alias("b")).distinct())
-    wanted = with_size(pairs.select(F.explode(F.array("a", "b")).alias("text_key")).union(large.select("text_key")).distinct())
-    sets = cut_lineage(texts.join(wanted, "text_key").dropDuplicates(["text_key"]).mapInArrow(_sets, "text_key long, shingles array<long>"))
-    both = F.size(F.array_intersect("left", "right"))
-    links = (pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-             .where(both >= similarity * (F.size("left") + F.size("right") - both))
-             .select(F.explode(F.array("a", "b")).alias("text_key"), F.col("a").alias("group"), F.lit(1).cast("long").alias("n_links")))
-
-    blocks = F.ceil(F.col("n") / BLOCK)
-    dealt = (members.where(F.col("n") > SMALL).withColumn("block", F.pmod(F.xxhash64("text_key"), blocks))
-             .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-             .select("token", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"), "block", "text_key", "large"))
-    counted = (dealt.join(sets, "text_key").groupBy("token", "low", "high")
-               .applyInArrow(_compare_blocks(similarity), "text_key long, group long, n_links long"))
-    return cut_lineage(links.union(counted))
+    labels = cut_lineage(texts.mapInArrow(_nodes(prefix_length(similarity)), "text_key long, size long, nodes array<long>")
+                         .dropDuplicates(["text_key"]))
+    places = labels.select("text_key", F.explode("nodes").alias("node"))
+    shared = places.groupBy("node").agg(F.min("text_key").alias("first"), F.count("*").alias("n")).where("n > 1").select("node", "first")
+    meets = places.join(shared, "node").where("text_key <> first").select(F.col("text_key").alias("a"), F.col("first").alias("b"))
+    near = components(meets).toDF("text_key", "near").join(labels.select("text_key", "size"), "text_key")
+
+    # A neighbourhood is dealt into blocks by its number of texts and their length; small ones share a task.
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("size") / BLOCK_SHINGLES)).alias("blocks")
+    sizes = cut_lineage(near.groupBy("near").agg(blocks, F.sum("size").alias("total")))
+    tasks = 1 + (sizes.where("blocks = 1").agg(F.sum("total")).first()[0] or 0) // BLOCK_SHINGLES
+    dealt = (near.join(sizes, "near").withColumn("block", F.pmod(F.xxhash64("text_key"), "blocks"))
+             .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+             .select("text_key", "near", F.when(F.col("blocks") == 1, F.pmod("near", F.lit(tasks))).otherwise(F.col("near")).alias("task"),
+                     F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"), "block"))
+    wanted = with_size(near.select("text_key"))
+    sets = texts.join(wanted, "text_key").dropDuplicates(["text_key"]).mapInArrow(_sets, "text_key long, shingles array<long>")
+    return cut_lineage(dealt.join(sets, "text_key").groupBy("task", "low", "high")
+                       .applyInArrow(_compare_blocks(similarity), "text_key long, group long, n_links long"))
 
 
 def components(links: DataFrame) -> DataFrame:
