@@ -3,6 +3,10 @@
 Each stage works on all that the stage before it kept: toxic documents go, one document of each group of near copies
 stays, documents that hold benchmark passages go, sources are mixed to their target weights, and the rest is tokenised.
 Results are written after each stage and read again, so that a lost executor costs one stage at most.
+
+Null and empty texts are kept as documents without words: they are neither toxic, alike nor contaminated, the mix never
+takes them since they have no size, and so they have no tokens. Of equal texts the smallest ``doc_id`` stays. An empty
+table passes through all stages.
 """
 
 from __future__ import annotations
