@@ -151,7 +151,7 @@ def test_tree_classifier_model_reloads(spark, sf001, tmp_path):
 
 def test_logistic_regression_finds_the_signs_of_its_weights(spark):
     # Made-up rows: "up" raises the chance of label 1, "down" lowers it, "none" does nothing.
-    rows = [(float(i % 10), float(i * 7 % 10), float(i * 3 % 2), int((i % 10) - (i * 7 % 10) > 0)) for i in range(400)]
+    rows = [(float(i % 10), float(i * 7 % 10), float(i // 10 % 2), int((i % 10) - (i * 7 % 10) > 0)) for i in range(400)]
     df = spark.createDataFrame(rows, "up double, down double, none double, label int")
     names = ["up", "down", "none"]
     weights = {r["feature"]: r["weight"] for r in
