@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.common import documents, with_size
-from eventide.llm.secrets import matches
+from eventide.llm.spans import apart, matches, replaced
 from eventide.session import cut_lineage
 
 EMAIL = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
@@ -24,6 +24,8 @@ IP = r"[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9]++(?:[\x20-][0-9]++)*+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 WORD = r"\p{L}{4,}+"
+#: Characters that a match begins with as many of as there are.
+RUNS = (r"[A-Za-z0-9._%+-]", "[0-9]", "[0-9]", None)
 KINDS = ("email", "ip", "card", "phone", "term")
 
 #: Share of an entity's information content that a word may reveal, and in how many different contexts it must do so.
@@ -57,8 +59,8 @@ def _valid(kind: int, value: Column) -> Column:
 def pattern_spans(text: Column) -> Column:
     """Personal data found by pattern: an array of ``kind``, ``start``, ``end``, ``value``."""
     kinds = []
-    for kind, pattern in enumerate((EMAIL, IP, CARD, PHONE)):
-        found = F.filter(matches(text, pattern), lambda m: _valid(kind, m["value"]))
+    for kind, (pattern, run) in enumerate(zip((EMAIL, IP, CARD, PHONE), RUNS)):
+        found = F.filter(matches(text, pattern, run=run), lambda m: _valid(kind, m["value"]))
         kinds.append(F.transform(found, lambda m: F.struct(
             F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end"), m["value"].alias("value"))))
     return F.concat(*kinds)
@@ -70,21 +72,7 @@ def _words(text: Column) -> Column:
 
 def _places(text: Column, terms: Column) -> Column:
     """Spans of the words of ``text`` that are among ``terms``."""
-    steps = F.lit(r"\G((?s:.*?))(" + WORD + ")")
-    pieces = F.arrays_zip(F.regexp_extract_all(text, steps, F.lit(1)).alias("gap"), F.regexp_extract_all(text, steps, F.lit(2)).alias("word"))
-
-    def add(done: Column, piece: Column) -> Column:
-        start = done["at"] + F.length(piece["gap"])
-        end = start + F.length(piece["word"])
-        span = F.struct(F.lit(KINDS.index("term")).alias("kind"), start.alias("start"), end.alias("end"))
-        return F.struct(end.alias("at"), F.when(F.array_contains(terms, F.lower(piece["word"])), F.concat(done["found"], F.array(span)))
-                        .otherwise(done["found"]).alias("found"))
-
-    return F.aggregate(pieces, F.struct(F.lit(0).alias("at"), _no_spans().alias("found")), add, lambda done: done["found"])
-
-
-def _no_spans() -> Column:
-    return F.expr("cast(array() as array<struct<kind: int, start: int, end: int>>)")
+    return F.filter(matches(text, WORD), lambda w: F.array_contains(terms, F.lower(w["value"])))
 
 
 def revealing_terms(texts: DataFrame, found: DataFrame, disclosure: float, contexts: int) -> DataFrame:
@@ -101,7 +89,7 @@ def revealing_terms(texts: DataFrame, found: DataFrame, disclosure: float, conte
                        .groupBy("text_key").agg(F.first("found").alias("found"), F.collect_set(F.struct("entity", "n_entity")).alias("entities")))
     terms = with_size(texts.select(F.explode(F.array_distinct(_words(F.col("text")))).alias("term"))
                       .groupBy("term").agg(F.count("*").alias("n_term")).where(F.col("n_term") >= contexts))
-    outside = _replaced(F.col("text"), F.col("found"), F.array(*[F.lit(" ")] * len(KINDS)))
+    outside = replaced(F.col("text"), F.col("found"), F.array(*[F.lit(" ")] * len(KINDS)))
     context = F.array_min(F.transform("words", lambda w, i: F.xxhash64(F.slice("words", i + 1, _SHINGLE))))
     least = disclosure * F.log(total / F.col("e.n_entity"))
     together = (texts.join(naming, "text_key").select("entities", _words(outside).alias("words"))
@@ -124,29 +112,16 @@ def find_private_data(docs: DataFrame, disclosure: float = DISCLOSURE, contexts:
     places = with_size(texts.join(holding, "text_key").select("text_key", _places(F.col("text"), F.col("terms")).alias("places"))
                        .dropDuplicates(["text_key"]))
     base = F.transform("found", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    apart = F.filter(F.coalesce("places", _no_spans()), lambda t: ~F.exists(
-        "found", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
+    places_or_none = F.coalesce("places", F.expr("cast(array() as array<struct<start: int, end: int, value: string>>)"))
+    terms = F.transform(apart(places_or_none, F.col("found")), lambda t: F.struct(
+        F.lit(KINDS.index("term")).alias("kind"), t["start"].alias("start"), t["end"].alias("end")))
     return (found.join(places, "text_key", "left")
-            .select("doc_id", F.array_sort(F.concat(base, apart)).alias("spans")))
-
-
-def _replaced(text: Column, spans: Column, names: Column) -> Column:
-    """``text`` with each span replaced by the name of its kind."""
-    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(*[s[c].alias(c) for c in ("start", "end", "kind")])))
-
-    def step(done: Column, s: Column) -> Column:
-        start, end, kind = (s[c] for c in ("start", "end", "kind"))
-        kept = F.substring(text, done["at"] + 1, F.greatest(start - done["at"], F.lit(0)))
-        name = F.when(start >= done["at"], F.element_at(names, kind + 1)).otherwise("")
-        return F.struct(F.greatest(end, done["at"]).alias("at"), F.concat(done["out"], kept, name).alias("out"))
-
-    return F.aggregate(ordered, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
-                       lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
+            .select("doc_id", F.array_sort(F.concat(base, terms)).alias("spans")))
 
 
 def sanitise(text: Column, spans: Column) -> Column:
     """``text`` with each span generalised to its kind in brackets, and revealing terms removed."""
-    return _replaced(text, spans, F.array(*[F.lit(f"[{k}]") for k in KINDS[:-1]], F.lit("")))
+    return replaced(text, spans, F.array(*[F.lit(f"[{k}]") for k in KINDS[:-1]], F.lit("")))
 
 
 def private_spans(spark: SparkSession, data_dir: str) -> DataFrame:

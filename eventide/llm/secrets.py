@@ -16,11 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.common import documents
+from eventide.llm.spans import apart, let, matches
 from eventide.session import cut_lineage
 
 ASSIGN = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = "AKIA[A-Z0-9]+"
-HEX = "[0-9a-f]{32,}"
+HEX = "[0-9a-f]{32,}+"
 CANDIDATE = "[A-Za-z0-9+/_-]{20,}+=*+"
 KINDS = ("assign", "access", "hex", "random")
 
@@ -40,32 +41,6 @@ FALSE_DISCOVERIES = 0.05
 _P_STEPS = 20
 
 
-def _let(value: Column, body) -> Column:
-    """``body`` of ``value``, which is computed once."""
-    return F.transform(F.array(value), body)[0]
-
-
-def matches(text: Column, pattern: str, value_group: int = 0) -> Column:
-    r"""Leftmost non-overlapping matches: an array of ``start``, ``end``, and ``value`` (a group; 0: the match).
-
-    Each step takes the text between two matches and the next match. ``\G`` ties it to the end of the step before, so
-    that the text is passed once.
-    """
-    steps = r"\G((?s:.*?))(" + pattern + ")"
-    pieces = F.arrays_zip(*[F.regexp_extract_all(text, F.lit(steps), F.lit(g)).alias(name) for g, name in
-                            ((1, "gap"), (2, "hit"), (2 + value_group, "value"))])
-    empty = F.expr("cast(array() as array<struct<start: int, end: int, value: string>>)")
-
-    def add(done: Column, piece: Column) -> Column:
-        start = done["at"] + F.length(piece["gap"])
-        end = start + F.length(piece["hit"])
-        found = F.struct(start.alias("start"), end.alias("end"), piece["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(done["found"], F.array(found)).alias("found"))
-
-    found = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), empty.alias("found")), add, lambda done: done["found"])
-    return F.when(text.rlike(pattern), found).otherwise(empty)
-
-
 def _upper_tail(z: Column) -> Column:
     """P(Z > z) for a standard normal Z, to about 0.0002."""
     z = F.least(F.greatest(z, F.lit(-8.0)), F.lit(8.0))
@@ -76,31 +51,37 @@ def randomness(key: Column) -> Column:
     """Combined p-value of the three tests; null if ``key`` fits no encoding or lacks letters or digits."""
     key = F.rtrim(key, F.lit("="))
     alphabet = F.coalesce(*[F.when(key.rlike(fits), F.lit(chars)) for fits, chars in ENCODINGS])
-    symbols = F.filter(F.split(key, ""), lambda c: c != "")
-    places = F.transform(symbols, lambda c: F.position(c, alphabet) - 1.0)
+    total = lambda items, f: F.aggregate(items, F.lit(0.0), lambda s, i: s + f(i))
+
+    def moments(x: Column) -> Column:
+        return F.struct(*[x[c].alias(c) for c in ("v", "size", "kinds")], F.size(x["v"]).cast("double").alias("n"),
+                        (total(x["v"], lambda a: a) / F.size(x["v"])).alias("mean"),
+                        total(x["v"], lambda a: (a >= x["size"] / 2).cast("double")).alias("high"))
 
     def tests(x: Column) -> Column:
-        v, size = x["v"], x["size"]
-        n = F.size(v).cast("double")
-        total = lambda items, f: F.aggregate(items, F.lit(0.0), lambda s, i: s + f(i))
-        counts = F.transform(F.array_distinct(v), lambda a: F.size(F.filter(v, lambda b: a == b)).cast("double"))
-        chi = total(counts, lambda c: c * c) * size / n - n
+        v, size, n, mean, high = (x[c] for c in ("v", "size", "n", "mean", "high"))
+        chi = total(x["kinds"], lambda c: c * c) * size / n - n
         uniform = _upper_tail((chi - (size - 1)) / F.sqrt(2 * (size - 1) * (1 - 1 / n)))
-        high = total(v, lambda a: (a >= size / 2).cast("double"))
         pairs = F.arrays_zip(F.slice(v, F.lit(1), F.size(v) - 1).alias("a"), F.slice(v, F.lit(2), F.size(v) - 1).alias("b"))
         runs = 1 + total(pairs, lambda p: ((p["a"] >= size / 2) != (p["b"] >= size / 2)).cast("double"))
         due = 2 * high * (n - high) / n
         runs_z = F.coalesce(F.try_divide(runs - 1 - due, F.sqrt(F.abs(due * (due - 1) / (n - 1)))), F.lit(8.0))
-        mean = total(v, lambda a: a) / n
         spread = total(v, lambda a: (a - mean) * (a - mean))
         serial = F.coalesce(F.try_divide(total(pairs, lambda p: (p["a"] - mean) * (p["b"] - mean)), spread), F.lit(1.0))
         both = lambda z: F.least(2 * _upper_tail(F.abs(z)), F.lit(1.0))
         half = -(F.log(uniform) + F.log(both(runs_z)) + F.log(both(serial * F.sqrt(n))))
-        return F.exp(-half) * (1 + half + half * half / 2)
+        return let(half, lambda half: F.exp(-half) * (1 + half + half * half / 2))
 
     mixed = key.rlike("[0-9]") & key.rlike("[A-Za-z]") & (F.length(key) >= BANDS[0])
-    inputs = F.struct(places.alias("v"), F.length(alphabet).cast("double").alias("size"))
-    return F.when(mixed & alphabet.isNotNull(), _let(inputs, tests))
+
+    def symbols(x: Column) -> Column:
+        chars = F.filter(F.split(x["key"], ""), lambda c: c != "")
+        count = lambda c: (F.length(x["key"]) - F.length(F.replace(x["key"], c, F.lit("")))).cast("double")
+        return F.struct(F.transform(chars, lambda c: F.position(c, x["alphabet"]) - 1.0).alias("v"),
+                        F.length(x["alphabet"]).cast("double").alias("size"), F.transform(F.array_distinct(chars), count).alias("kinds"))
+
+    inputs = F.struct(key.alias("key"), alphabet.alias("alphabet"))
+    return F.when(mixed & alphabet.isNotNull(), let(let(let(inputs, symbols), moments), tests))
 
 
 def _band(length: Column) -> Column:
@@ -131,14 +112,15 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``spans`` (``start``, ``kind``, ``end``; ``kind`` indexes :data:`KINDS`) in order of start and kind."""
     text = F.coalesce(F.col("text"), F.lit(""))
     found = docs.select("doc_id", matches(text, ASSIGN, 1).alias("assign"), matches(text, ACCESS).alias("access"),
-                        matches(text, HEX).alias("hex"), matches(text, CANDIDATE).alias("candidates"))
+                        matches(text, HEX, run="[0-9a-f]").alias("hex"),
+                        matches(text, CANDIDATE, run="[A-Za-z0-9+/_-]").alias("candidates"))
 
     def spans(column: str, kind: int, least: int) -> Column:
         kept = F.filter(column, lambda m: F.length(m["value"]) >= least)
         return F.transform(kept, lambda m: F.struct(m["start"].alias("start"), F.lit(kind).alias("kind"), m["end"].alias("end")))
 
     def tested(m: Column) -> Column:
-        return _let(randomness(m["value"]), lambda p: F.struct(
+        return let(randomness(m["value"]), lambda p: F.struct(
             m["start"].alias("start"), m["end"].alias("end"), p.alias("p"),
             F.floor(-F.log(F.greatest(p, F.lit(1e-12))) * _P_STEPS).alias("step")))
 
@@ -146,10 +128,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         "doc_id", F.concat(spans("assign", 0, 8), spans("access", 1, 16), spans("hex", 2, 32)).alias("base"),
         F.transform("candidates", tested).alias("candidates")))
     levels = F.array(*[F.lit(x) for x in rejection_levels(found)])
-    apart = lambda c: ~F.exists("base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))
-    random = F.filter("candidates", lambda c: c["p"].isNotNull() & apart(c)
-                      & (c["step"] < F.element_at(levels, _band(c["end"] - c["start"]) + 1)))
-    random = F.transform(random, lambda c: F.struct(c["start"].alias("start"), F.lit(3).alias("kind"), c["end"].alias("end")))
+    likely = F.filter("candidates", lambda c: c["p"].isNotNull() & (c["step"] < F.element_at(levels, _band(c["end"] - c["start"]) + 1)))
+    random = F.transform(apart(likely, F.col("base")), lambda c: F.struct(c["start"].alias("start"), F.lit(3).alias("kind"), c["end"].alias("end")))
     return found.select("doc_id", F.array_sort(F.concat("base", random)).alias("spans"))
 
 
