@@ -5,13 +5,13 @@ training documents hold far more often than clean ones marks its words in toxic
 learns, from forms, beginnings and endings of words and from the neighbouring tags, which words are toxic. A text's
 score is a logistic function of its words' forward-backward marginals.
 
-Null and empty texts have no words and get the score of a text without toxic words. Every word of a text counts; chains
-are cut every ``CHAIN`` words.
+Null and empty texts have no words and get the score of a text without toxic words. A text is one chain, however long.
 """
 
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,20 +24,22 @@ from pyspark.sql import functions as F
 from eventide.llm.common import documents
 from eventide.session import read_table
 
-#: Labelled documents to learn from (chosen by a hash of their id), and the longest text among them.
+#: Labelled documents to learn from, chosen by a hash of their id.
 TRAINING_DOCUMENTS = 3000
-TRAINING_CHARS = 20_000
-CHAIN = 256
+#: Words that are worked through one after the other; pieces of this length advance together.
+_PIECE = 128
+_TRAINING_SLICE = 200
 _STEPS = 40
 _CACHED_WORDS = 200_000
 _SLICE_ROWS = 500
-_WORD = re.compile(r"[^\W_]+")
+_NO_WORD = r"[^\pL\pN]"
+_SPACED_WORD = re.compile("[^ ]+")
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All lower-case words of ``texts`` in a row, and the number of words of each text."""
     texts = pc.utf8_lower(pc.fill_null(texts.cast(pa.large_string()), ""))
-    spaced = pc.utf8_trim(pc.replace_substring_regex(texts, r"[^\pL\pN]+", " "), " ")
+    spaced = pc.utf8_trim(pc.replace_substring_regex(texts, _NO_WORD + "+", " "), " ")
     words = pc.split_pattern(spaced, " ")
     n = np.diff(words.offsets.to_numpy())
     words, owner = words.flatten(), np.repeat(np.arange(len(n)), n)
@@ -55,38 +57,53 @@ def _log_sum(a, b):
     return high + np.log1p(np.exp(-np.abs(a - b)))
 
 
-def marginals(emission: np.ndarray, n_words: np.ndarray, trans: np.ndarray) -> np.ndarray:
-    """Probability of the toxic tag for each word; ``trans[i, j]`` scores tag j after tag i.
+def _messages(emission: np.ndarray, first: np.ndarray, trans: np.ndarray) -> np.ndarray:
+    """Log odds of the toxic tag at each word, given that word and those before it in its text.
 
-    Forward and backward messages are log odds of the two tags; all chains advance together.
+    ``first`` marks the first word of each text. Pieces of texts advance together, first as if each began a text; those
+    that turn out to be entered with another message are run again, until every piece has had the right one.
+    """
+    def moved(m):
+        return _log_sum(m + trans[1, 1], trans[0, 1]) - _log_sum(m + trans[1, 0], trans[0, 0])
+
+    starts = np.flatnonzero(first | (np.arange(len(first)) % _PIECE == 0))
+    length = np.diff(starts, append=len(first))
+    follows = np.flatnonzero(~first[starts])
+    out, entered = np.empty_like(emission), np.zeros(len(starts))
+    todo = np.arange(len(starts))
+    while len(todo):
+        todo = todo[np.argsort(-length[todo], kind="stable")]
+        live = np.searchsorted(-length[todo], -np.arange(length[todo[0]]), side="left")  # pieces longer than t
+        message = entered[todo]
+        for t, k in enumerate(live.tolist()):
+            at = starts[todo[:k]] + t
+            message = (moved(message[:k]) if t else message) + emission[at]
+            out[at] = message
+        right = moved(out[starts[follows] - 1])
+        wrong = right != entered[follows]
+        todo = follows[wrong]
+        entered[todo] = right[wrong]
+    return out
+
+
+def _odds_to_share(log_odds):
+    return 1 / (1 + np.exp(-np.clip(log_odds, -60, 60)))
+
+
+def marginals(emission: np.ndarray, n_words: np.ndarray, trans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Probability of the toxic tag for each word, and of both it and the word before it in its text being toxic.
+
+    ``emission`` holds each word's own log odds, ``n_words`` the words of each text, and ``trans[i, j]`` scores tag j after tag i.
     """
     if not len(emission):
-        return emission
-    ends = np.cumsum(n_words)
-    place = np.arange(len(emission)) - np.repeat(ends - n_words, n_words)
-    starts = np.flatnonzero(place % CHAIN == 0)
-    length = np.diff([*starts, len(emission)])
-    order = np.argsort(-length, kind="stable")
-    starts, length = starts[order], length[order]
-    live = np.searchsorted(-length, -np.arange(length[0]), side="left")  # chains longer than t
-    out = np.empty_like(emission)
-    message = np.zeros(len(starts))
-    for t in range(length[0]):
-        k = live[t]
-        at = starts[:k] + t
-        if t:
-            m = message[:k]
-            message[:k] = _log_sum(m + trans[1, 1], trans[0, 1]) - _log_sum(m + trans[1, 0], trans[0, 0])
-        message[:k] += emission[at]
-        out[at] = message[:k]
-    message[:] = 0.0
-    for t in range(length[0] - 1, 0, -1):
-        k = live[t]
-        at = starts[:k] + t
-        m = message[:k] + emission[at]
-        message[:k] = _log_sum(m + trans[1, 1], trans[1, 0]) - _log_sum(m + trans[0, 1], trans[0, 0])
-        out[at - 1] += message[:k]
-    return 1 / (1 + np.exp(-np.clip(out, -60, 60)))
+        return emission, emission
+    ends = np.cumsum(n_words)[n_words > 0]
+    first, last = np.zeros(len(emission), bool), np.zeros(len(emission), bool)
+    first[np.r_[0, ends[:-1]]] = last[ends - 1] = True
+    after = _messages(emission[::-1], last[::-1], trans.T)[::-1]
+    p = _odds_to_share(_messages(emission, first, trans) + after - emission)
+    both = np.r_[0.0, p[:-1]] * _odds_to_share(trans[1, 1] - trans[1, 0] + after)
+    return p, np.where(first, 0.0, both)
 
 
 @dataclass
@@ -107,14 +124,13 @@ class ToxicityModel:
                 cache[w] = self.bias + sum(get(f, 0.0) for f in word_features(w))
         return np.array([cache[w] for w in words], float)
 
-    def tag(self, texts: pa.Array, cache: dict[str, float]) -> tuple[np.ndarray, np.ndarray, pa.Array, np.ndarray]:
-        """Document scores, word marginals, words, and the number of words of each text."""
+    def tag(self, texts: pa.Array, cache: dict[str, float]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Document scores, word marginals, and the number of words of each text."""
         words, n_words = split_words(texts)
         coded = words.dictionary_encode()
         emission = self.emissions(coded.dictionary.to_pylist(), cache)
-        p = marginals(emission[coded.indices.to_numpy()] if len(words) else np.zeros(0), n_words, self.trans)
-        x = document_features(p, n_words)
-        return 1 / (1 + np.exp(-np.clip(x @ self.document, -60, 60))), p, words, n_words
+        p, _ = marginals(emission[coded.indices.to_numpy()] if len(words) else np.zeros(0), n_words, self.trans)
+        return _odds_to_share(document_features(p, n_words) @ self.document), p, n_words
 
 
 def document_features(p: np.ndarray, n_words: np.ndarray) -> np.ndarray:
@@ -125,20 +141,37 @@ def document_features(p: np.ndarray, n_words: np.ndarray) -> np.ndarray:
     return np.stack([np.ones(len(n_words)), np.log1p(np.bincount(owner, p, len(n_words))), most], axis=1)
 
 
-def _telling(has: np.ndarray, toxic: np.ndarray, n_features: int) -> np.ndarray:
+def _telling(in_toxic: np.ndarray, n: np.ndarray, rate: float) -> np.ndarray:
     """Features that toxic documents hold more often than chance explains (G-test, corrected for their number).
 
-    ``has`` lists (document, feature) pairs.
+    ``n`` documents hold a feature, ``in_toxic`` of them toxic; ``rate`` is the share of toxic documents.
     """
-    a = np.bincount(has[:, 1], toxic[has[:, 0]], n_features)
-    n = np.bincount(has[:, 1], minlength=n_features)
-    rate = toxic.mean()
+    a = in_toxic
     with np.errstate(divide="ignore", invalid="ignore"):
         g = 2 * (a * np.log(a / (n * rate)) + np.where(n > a, (n - a) * np.log((n - a) / (n * (1 - rate))), 0))
     tested = n >= 4  # rarer features can't pass
     return tested & (a > 0.8 * n) & (g > 2 * np.log(max(tested.sum(), 2)))
 
 
+def _held_by(at: np.ndarray, n_words: np.ndarray, toxic: np.ndarray, first: np.ndarray, feature: np.ndarray,
+             n_features: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many toxic documents, and how many in all, hold each feature.
+
+    ``at`` numbers the form of each word; form ``w`` has the features ``feature[first[w]:first[w + 1]]``.
+    """
+    ends, in_toxic, n = np.r_[0, np.cumsum(n_words)], np.zeros(n_features), np.zeros(n_features)
+    for a in range(0, len(n_words), _TRAINING_SLICE):
+        b = min(a + _TRAINING_SLICE, len(n_words))
+        seen = np.unique(np.repeat(np.arange(a, b), n_words[a:b]) * len(first) + at[ends[a]:ends[b]])
+        docs, forms = seen // len(first), seen % len(first)
+        count = first[forms + 1] - first[forms]
+        rows = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count - first[forms], count)
+        has = np.unique(np.repeat(docs, count) * n_features + feature[rows])
+        n += np.bincount(has % n_features, minlength=n_features)
+        in_toxic += np.bincount(has % n_features, toxic[has // n_features], n_features)
+    return in_toxic, n
+
+
 def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> np.ndarray:
     w = np.zeros(x.shape[1])
     for _ in range(30):
@@ -158,37 +191,44 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     coded = words.dictionary_encode()
     at, owner = coded.indices.to_numpy(), np.repeat(np.arange(len(n_words)), n_words)
     numbers: dict[str, int] = {}
-    pairs = np.array([(w, numbers.setdefault(f, len(numbers)))
-                      for w, word in enumerate(coded.dictionary.to_pylist()) for f in word_features(word)])
-    n_kinds, n_features = len(coded.dictionary), len(numbers)
-
-    seen = np.unique(owner * n_kinds + at)
-    docs_of, kinds = seen // n_kinds, seen % n_kinds
-    first = np.searchsorted(pairs[:, 0], np.arange(n_kinds + 1))
-    count = np.diff(first)[kinds]
-    rows = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(first[kinds], count)
-    has = np.unique(np.repeat(docs_of, count) * n_features + pairs[rows, 1])
-    telling = _telling(np.stack([has // n_features, has % n_features], axis=1), toxic, n_features)
-    del seen, docs_of, kinds, count, rows, has
-    marked = np.bincount(pairs[:, 0], telling[pairs[:, 1]], n_kinds) > 0
+    feature, count = array("q"), array("q")
+    for word in coded.dictionary.to_pylist():
+        found = word_features(word)
+        count.append(len(found))
+        feature.extend(numbers.setdefault(f, len(numbers)) for f in found)
+    feature, count = np.array(feature), np.array(count)
+    n_forms, n_features = len(count), len(numbers)
+    form, first = np.repeat(np.arange(n_forms), count), np.r_[0, np.cumsum(count)]
+
+    telling = _telling(*_held_by(at, n_words, toxic, first, feature, n_features), toxic.mean())
+    marked = np.bincount(form, telling[feature], n_forms) > 0
     tags = (marked[at] & (toxic[owner] == 1)).astype(float)
 
-    pair_ok = np.r_[False, (owner[1:] == owner[:-1])]
-    before = np.r_[0.0, tags[:-1]]
-    joint = np.array([[(pair_ok & (before == i) & (tags == j)).sum() + 1.0 for j in (0, 1)] for i in (0, 1)])
-    trans = np.log(joint / joint.sum(axis=1, keepdims=True))
-    trans = trans - np.log(joint.sum(axis=0) / joint.sum())  # how far the tag before changes the odds of a tag
-    weights, bias, speed, speed_bias = np.zeros(n_features), np.log((tags.sum() + 1) / len(tags)), np.zeros(n_features), 0.0
+    def tag_pairs(p: np.ndarray, both: np.ndarray) -> np.ndarray:
+        """How often each tag follows each: ``[i, j]`` counts tag j after tag i."""
+        inner = np.flatnonzero(owner[1:] == owner[:-1])
+        before, here, both = p[inner].sum(), p[inner + 1].sum(), both[inner + 1].sum()
+        return np.array([[len(inner) - before - here + both, here - both], [before - both, both]])
+
+    seen = tag_pairs(tags, tags * np.r_[0.0, tags[:-1]])
+    weights, trans, bias = np.zeros(n_features), np.zeros((2, 2)), np.log((tags.sum() + 1) / len(tags))
+    speed, speed_trans, speed_bias = np.zeros(n_features), np.zeros((2, 2)), 0.0
+
+    def emissions() -> np.ndarray:
+        return (bias + np.bincount(form, weights[feature], n_forms))[at]
+
     for _ in range(_STEPS):
-        emission = bias + np.bincount(pairs[:, 0], weights[pairs[:, 1]], n_kinds)
-        miss = tags - marginals(emission[at], n_words, trans)
-        slope = np.bincount(pairs[:, 1], np.bincount(at, miss, n_kinds)[pairs[:, 0]], n_features) - 0.01 * weights
+        p, both = marginals(emissions(), n_words, trans)
+        miss = tags - p
+        slope = np.bincount(feature, np.bincount(at, miss, n_forms)[form], n_features) - 0.01 * weights
         speed += slope ** 2
         weights += slope / np.sqrt(speed + 1e-3)
+        slope = seen - tag_pairs(p, both) - trans
+        speed_trans += slope ** 2
+        trans += 0.3 * slope / np.sqrt(speed_trans + 1e-3)
         speed_bias += miss.sum() ** 2
         bias += 0.3 * miss.sum() / np.sqrt(speed_bias + 1e-3)
-    emission = bias + np.bincount(pairs[:, 0], weights[pairs[:, 1]], n_kinds)
-    document = _logistic(document_features(marginals(emission[at], n_words, trans), n_words), toxic)
+    document = _logistic(document_features(marginals(emissions(), n_words, trans)[0], n_words), toxic)
     names = np.array(list(numbers), object)
     kept = np.abs(weights) > 0.02
     return ToxicityModel(dict(zip(names[kept], weights[kept].tolist())), float(bias), trans, document)
@@ -204,13 +244,17 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -
     chosen = (labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
               .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
-    rows = (docs.where(F.length("text") <= TRAINING_CHARS).select("doc_id", "text")
+    rows = (docs.select("doc_id", "text")
             .join(chosen, "doc_id").select("doc_id", "text", "toxic").toArrow().sort_by([("doc_id", "ascending")]))
     return fit(rows["text"].combine_chunks(), rows["toxic"].to_numpy())
 
 
-def _spans(text: str, toxic_words: set[str]) -> list[list[int]]:
-    return [[m.start(), m.end()] for m in _WORD.finditer(text) if m[0].lower() in toxic_words]
+def word_spans(text: str, places: list[int]) -> list[list[int]]:
+    """Start and end (code points) of the words of ``text`` at ``places``, counted as :func:`split_words` does."""
+    # One sign stands for one here, so places in the text stay as they are.
+    spaced = pc.replace_substring_regex(pc.utf8_lower(pa.scalar(text)), _NO_WORD, " ").as_py()
+    found = list(_SPACED_WORD.finditer(spaced))
+    return [list(found[i].span()) for i in places]
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -220,13 +264,13 @@ def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, _SLICE_ROWS):
                 part = batch.slice(start, _SLICE_ROWS)
-                score, p, words, n_words = model.tag(part["text"], cache)
-                hits = np.flatnonzero(p >= 0.5)
-                owners = np.searchsorted(np.cumsum(n_words), hits, side="right")
-                found: dict[int, set[str]] = {}
-                for d, word in zip(owners.tolist(), words.take(pa.array(hits)).to_pylist()):
-                    found.setdefault(d, set()).add(word)
-                spans = [_spans(part["text"][d].as_py(), found[d]) if d in found else [] for d in range(part.num_rows)]
+                score, p, n_words = model.tag(part["text"], cache)
+                hits, ends = np.flatnonzero(p >= 0.5), np.cumsum(n_words)
+                spans = [[] for _ in range(part.num_rows)]
+                owners = np.searchsorted(ends, hits, side="right")
+                for d in np.unique(owners).tolist():
+                    places = hits[owners == d] - (ends[d] - n_words[d])
+                    spans[d] = word_spans(part["text"][d].as_py(), places.tolist())
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"].cast(pa.int64()), pa.array(score), pa.array(spans, pa.list_(pa.list_(pa.int32())))],
                     ["doc_id", "score", "spans"])
