@@ -12,40 +12,68 @@ every use of the rows, and every retry of a task, puts it in the same range.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _RANGE = "_eventide_range"
-#: Ranges at most, and rows sampled for each to place the split points.
-MAX_RANGES = 256
+#: Rows that a range should hold at most, and rows sampled for each range to place the split points.
+ROWS_PER_RANGE = 2_000_000
 _SAMPLED_PER_RANGE = 20
+#: Levels of the search for a row's range that are compiled as branches; a list of split points serves those below.
+_BRANCH_LEVELS = 4
+
+
+def _sample(keys: DataFrame, size: int) -> tuple[list, float]:
+    """The ``size`` keys ``k`` with the lowest hashes, in their own order, and about how many keys there are.
+
+    Hashes are spread evenly, so the highest one taken tells which share of all keys was taken.
+    """
+    taken = keys.withColumn("h", F.xxhash64("k")).orderBy("h", "k").limit(size).orderBy("k").collect()
+    hashes = {r["h"] for r in taken}
+    share = (max(hashes) + 2 ** 63 + 1) / 2 ** 64 if len(taken) == size else 1.0
+    return [r["k"] for r in taken], len(hashes) / share
 
 
 def range_number(df: DataFrame, cols: Sequence[str], num_ranges: int | None = None) -> Column:
     """The number of the range of ``cols`` that a row of ``df`` lies in, in their order.
 
-    Split points come from a sample of fixed size, chosen by hash. Each row is
-    compared with only the logarithm of their number.
+    There are as many ranges as shuffle partitions, and more where these would hold over
+    :data:`ROWS_PER_RANGE` rows. Split points come from a sample chosen by hash. Each row is compared with only
+    the logarithm of their number.
     """
-    if not num_ranges:
-        num_ranges = min(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_RANGES)
-    if num_ranges < 2:
-        return F.lit(0)
     types = dict(df.select(*cols).dtypes)
     key = F.struct(*[F.col(c).alias(c) for c in cols])
-    sample = (df.select(key.alias("k")).orderBy(F.xxhash64("k"), "k")
-              .limit(num_ranges * _SAMPLED_PER_RANGE).orderBy("k").collect())
+    keys = df.select(key.alias("k"))
+    at_least = num_ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sample, rows = _sample(keys, at_least * _SAMPLED_PER_RANGE)
+    num_ranges = num_ranges or max(at_least, math.ceil(rows / ROWS_PER_RANGE))
+    if num_ranges > at_least:
+        sample, _ = _sample(keys, num_ranges * _SAMPLED_PER_RANGE)
     step = max(1, len(sample) // num_ranges)
-    splits = [r["k"] for r in sample[step::step]]
+    splits = sample[step::step] if num_ranges > 1 else []
+
+    def search(low: int, high: int) -> Column:
+        """``low`` and the number of split points from there to ``high`` that the row isn't below."""
+        lists = {c: F.lit([k[c] for k in splits[low:high]]).cast(f"array<{types[c]}>") for c in cols}
+        steps = [1 << i for i in reversed(range((high - low).bit_length()))]
+
+        def advance(found: Column, step: Column) -> Column:
+            split = F.struct(*[F.get(points, found + step - 1).alias(c) for c, points in lists.items()])
+            return F.when((found + step <= high - low) & (split <= key), found + step).otherwise(found)
+
+        return F.aggregate(F.lit(steps), F.lit(0), advance) + low
 
-    def place(low: int, high: int) -> Column:
+    def place(low: int, high: int, level: int = 0) -> Column:
         if low == high:
             return F.lit(low)
+        if level > _BRANCH_LEVELS:
+            return search(low, high)
         mid = (low + high) // 2
         split = F.struct(*[F.lit(splits[mid][c]).cast(types[c]).alias(c) for c in cols])
-        return F.when(key < split, place(low, mid)).otherwise(place(mid + 1, high))
+        return F.when(key < split, place(low, mid, level + 1)).otherwise(place(mid + 1, high, level + 1))
 
     return place(0, len(splits))
 

@@ -6,9 +6,9 @@ A node table has one row per node: ``node_id`` (root 1, children ``2i`` for
 numbering makes ancestry arithmetic: the ancestors of node ``i`` are
 ``i >> k``, and its depth is ``floor(log2(i))``.
 
-Routing compiles a tree into one nested ``CASE`` expression, so scoring a
-table is a single projection inside whole-stage codegen. A tree is model
-sized; :data:`MAX_TREE_NODES` bounds what is ever collected to build it.
+Routing compiles a tree into one expression, so scoring a
+table is a single projection. Only trees, whose size doesn't follow from the
+number of rows they route, are ever collected.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from eventide.functions.format import edge_text
 
-#: Most nodes a routed tree may have (a full tree of depth 11).
-MAX_TREE_NODES = 4095
+#: Trees with more nodes than this are walked through as lists; both ways reach the same leaves.
+MAX_BRANCHES = 255
 NODE_COLS = ["node_id", "parent_id", "feature", "threshold", "prediction"]
 
 
@@ -38,21 +38,21 @@ class Node:
         return self.prediction is not None or self.feature is None
 
 
+def _by_id(rows: list) -> dict[int, Node]:
+    return {int(r["node_id"]): Node(int(r["node_id"]), r["feature"], r["threshold"], r["prediction"]) for r in rows}
+
+
 def collect_tree(nodes: DataFrame) -> dict[int, Node]:
     """The nodes of one tree, by id (rows repeated in the table are one node)."""
-    rows = nodes.select(*NODE_COLS).distinct().limit(MAX_TREE_NODES + 1).collect()
-    if len(rows) > MAX_TREE_NODES:
-        raise ValueError(f"tree has more than {MAX_TREE_NODES} nodes")
-    return {int(r["node_id"]): Node(int(r["node_id"]), r["feature"], r["threshold"], r["prediction"])
-            for r in rows}
+    return _by_id(nodes.select(*NODE_COLS).distinct().collect())
 
 
-def collect_trees(nodes: DataFrame, max_trees: int = 1000) -> dict[str, dict[int, Node]]:
-    """Every tree of a node table with a ``tree_id`` column."""
-    ids = [r[0] for r in nodes.select("tree_id").distinct().limit(max_trees + 1).collect()]
-    if len(ids) > max_trees:
-        raise ValueError(f"more than {max_trees} trees")
-    return {t: collect_tree(nodes.where(F.col("tree_id") == t)) for t in sorted(ids)}
+def collect_trees(nodes: DataFrame) -> dict[str, dict[int, Node]]:
+    """Every tree of a node table with a ``tree_id`` column, read in one job."""
+    trees = {}
+    for r in nodes.select("tree_id", *NODE_COLS).distinct().collect():
+        trees.setdefault(r["tree_id"], []).append(r)
+    return {t: _by_id(trees[t]) for t in sorted(trees)}
 
 
 def default_fill(feature: str) -> float:
@@ -65,28 +65,53 @@ def feature_value(feature: str, fill: Callable[[str], float] = default_fill) ->
     return F.coalesce(F.col(f"`{feature}`").cast("double"), F.lit(fill(feature)))
 
 
-def _compile(tree: dict[int, Node], leaf_value: Callable[[Node], Column],
-             fill: Callable[[str], float]) -> Column:
-    def build(i: int, depth: int) -> Column:
+def _branches(tree: dict[int, Node], leaf_value: Callable[[Node], float | None], kind: str,
+              fill: Callable[[str], float]) -> Column:
+    """The value of the leaf a row reaches, as nested conditions."""
+    def build(i: int) -> Column:
         node = tree.get(i)
-        if node is None or depth > 64:
+        if node is None:
             return F.lit(None)
         if node.is_leaf:
-            return leaf_value(node)
-        return (F.when(feature_value(node.feature, fill) <= F.lit(float(node.threshold)),
-                       build(2 * i, depth + 1))
-                .otherwise(build(2 * i + 1, depth + 1)))
-    return build(1, 0)
+            return F.lit(leaf_value(node)).cast(kind)
+        return F.when(feature_value(node.feature, fill) <= F.lit(float(node.threshold)), build(2 * i)).otherwise(build(2 * i + 1))
+    return build(1).cast(kind)
+
+
+def _walk(tree: dict[int, Node], leaf_value: Callable[[Node], float | None], kind: str,
+          fill: Callable[[str], float]) -> Column:
+    """The same value, found by stepping through lists of nodes: large trees are too much code as conditions."""
+    nodes = [tree[i] for i in sorted(tree)]
+    place = {n.node_id: at for at, n in enumerate(nodes)}
+    names = sorted({n.feature for n in nodes if not n.is_leaf})
+    values = F.array(*[feature_value(name, fill) for name in names])
+    number = {name: at for at, name in enumerate(names)}
+    features = F.lit([None if n.is_leaf else number[n.feature] for n in nodes])
+    thresholds = F.lit([None if n.is_leaf else float(n.threshold) for n in nodes])
+    below, above = (F.lit([place.get(2 * n.node_id + side, -1) for n in nodes]) for side in (0, 1))
+
+    def step(at: Column, _: Column) -> Column:
+        feature = F.get(features, at)
+        return (F.when(feature.isNull(), at)  # a leaf, or a missing node
+                .when(F.get(values, feature) <= F.get(thresholds, at), F.get(below, at)).otherwise(F.get(above, at)))
+
+    levels = F.lit(list(range(max(tree).bit_length())))
+    reached = F.aggregate(levels, F.lit(place.get(1, -1)), step)
+    return F.get(F.lit([leaf_value(n) if n.is_leaf else None for n in nodes]).cast(f"array<{kind}>"), reached)
+
+
+def _route(tree: dict[int, Node], *how) -> Column:
+    return (_branches if len(tree) <= MAX_BRANCHES else _walk)(tree, *how)
 
 
 def leaf_id(tree: dict[int, Node], fill: Callable[[str], float] = default_fill) -> Column:
     """The id of the leaf a row reaches."""
-    return _compile(tree, lambda n: F.lit(n.node_id).cast("long"), fill).cast("long")
+    return _route(tree, lambda n: n.node_id, "long", fill)
 
 
 def leaf_prediction(tree: dict[int, Node], fill: Callable[[str], float] = default_fill) -> Column:
     """The prediction of the leaf a row reaches."""
-    return _compile(tree, lambda n: F.lit(n.prediction).cast("double"), fill).cast("double")
+    return _route(tree, lambda n: n.prediction, "double", fill)
 
 
 def leaf_counts(rows: DataFrame, leaf: Column, label: Column) -> DataFrame:

@@ -221,7 +221,7 @@ def segment_tree_quality(spark: SparkSession, data_dir: str, out_dir: str | None
     sample, nodes = fit_segment_tree(spark, rows, sampling.binary_label(), names, out_dir)
     leaf = trees.leaf_id(models.as_tree(nodes))
     scored = sample.withColumn("node_id", leaf)
-    # One row per leaf (at most MAX_TREE_NODES), so the rates are broadcast.
+    # One row per leaf of a tree of limited depth, so the rates are broadcast.
     rates = (scored.where(F.col("split") == "training").groupBy("node_id")
              .agg((F.sum("label") / F.count(F.lit(1))).alias("score")))
     scored = scored.join(F.broadcast(rates), "node_id", "left") \

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from eventide.operators import cohorts, metrics
+from eventide.operators import cohorts, metrics, prefix
 from eventide.operators.prefix import running_aggs
 from eventide.operators.timeline import customer_timeline
 
@@ -62,3 +62,21 @@ def test_a_range_depends_on_values_only(events):
     assert len(pdf) == ROWS and (pdf["n"].fillna(0).to_numpy() == place.to_numpy()).all()
     before = pdf.groupby("customer_id")["ts_us"].shift()
     assert pd.Series(pdf["t"].to_numpy()).equals(pd.Series(before.to_numpy()))
+
+
+def test_ranges_grow_with_the_rows(events, monkeypatch):
+    monkeypatch.setattr(prefix, "ROWS_PER_RANGE", 5_000)
+    summed = running_aggs(events, ["customer_id"], ["ts_us", "event_id"], {"n": ("sum", None)}, keep_ranges=True)
+    pdf = summed.select("customer_id", "event_id", "ts_us", "n", prefix._RANGE).toPandas().sort_values(["customer_id", "ts_us", "event_id"])
+    assert len(pdf) == ROWS and (pdf["n"].to_numpy() == pdf.groupby("customer_id").cumcount().to_numpy() + 1).all()
+    ranges = pdf[prefix._RANGE]
+    assert ranges.is_monotonic_increasing and 300 < ranges.nunique() < 600 and ranges.value_counts().max() < 5 * 5_000
+
+
+def test_ranges_of_nulls_and_repeated_values(spark):
+    rows = [(g, v) for g in (None, "", "a", "é") for v in (None, float("-inf"), 0.0, 1.5, float("nan"))] * 3
+    df = spark.createDataFrame(rows, "g string, v double")
+    place = prefix.range_number(df, ["g", "v"], num_ranges=60)
+    placed = [r["r"] for r in df.select("g", "v", place.alias("r")).orderBy("g", "v").collect()]
+    assert placed == sorted(placed) and len(set(placed)) == 20
+    assert df.limit(0).select(prefix.range_number(df.limit(0), ["g", "v"])).collect() == []

@@ -37,3 +37,24 @@ def test_error_rate_and_rules(spark):
     assert wrong == 2
     rules = {r["node_id"]: r["rule"] for r in trees.path_rules(nodes).collect()}
     assert rules == {1: "", 2: "x<=0.0", 3: "x>0.0", 6: "x>0.0 AND y<=1633628.0", 7: "x>0.0 AND y>1633628.0"}
+
+
+def test_a_deep_tree_routes_every_row(spark):
+    depth, nodes = 9, []  # 1,023 nodes that split 0..511 in halves
+    for i in range(1, 2 ** (depth + 1)):
+        level = i.bit_length() - 1
+        low, width = (i - 2 ** level) * 2 ** (depth - level), 2 ** (depth - level)
+        leaf = level == depth
+        nodes.append((i, i // 2 or None, None if leaf else "x", None if leaf else low + width / 2 - 1.0, float(low) if leaf else None))
+    table = spark.createDataFrame(nodes, "node_id long, parent_id long, feature string, threshold double, prediction double")
+    tree = trees.collect_trees(table.withColumn("tree_id", F.lit("deep")))["deep"]
+    rows = spark.range(512).select(F.col("id").cast("double").alias("x"))
+    assert rows.where(trees.leaf_prediction(tree) != F.col("x")).count() == 0
+
+
+def test_both_ways_of_routing_agree(spark, monkeypatch):
+    _, tree, df = _setup(spark, [*ROWS, (None, None, 0), (float("nan"), 1.0, 1)])
+    del tree[7]
+    short = df.select(trees.leaf_id(tree).alias("id"), trees.leaf_prediction(tree).alias("p")).collect()
+    monkeypatch.setattr(trees, "MAX_BRANCHES", 0)
+    assert df.select(trees.leaf_id(tree).alias("id"), trees.leaf_prediction(tree).alias("p")).collect() == short
