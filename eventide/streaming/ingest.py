@@ -19,28 +19,37 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventide.sources.event_log import EVENT_COLS, classify_lines
 
+#: Size of the files of a batch: enough to keep a cluster busy, so that a batch's fixed cost doesn't count.
+BATCH_BYTES = 256 << 20
+
 
 def _write_batch(root: str):
     def process(batch: DataFrame, batch_id: int) -> None:
         attempt = "a" + uuid.uuid4().hex
-        classified = classify_lines(batch).withColumn("_batch_id", F.lit(batch_id).cast("long"))
+        # Both tables are written from lines that were parsed once.
+        classified = classify_lines(batch).withColumn("_batch_id", F.lit(batch_id).cast("long")).persist()
         # The partition columns are derived copies; the data keeps event_type itself,
         # since partition folder names cannot tell an empty type from a missing one.
         valid = (classified.where(F.col("reason").isNull()).select(*EVENT_COLS, "_batch_id")
                  .withColumn("type_part", F.col("event_type"))
                  .withColumn("event_date", F.to_date("ts")))
-        valid.write.partitionBy("type_part", "event_date") \
+        # A folder's rows come together first, else every task would write a file to every folder.
+        valid.hint("rebalance", "type_part", "event_date").write.partitionBy("type_part", "event_date") \
             .parquet(f"{root}/events/batch_id={batch_id}/attempt={attempt}")
         classified.where(F.col("reason").isNotNull()) \
             .select("file_path", "line_no", "reason", "line", "_batch_id") \
             .write.parquet(f"{root}/quarantine/batch_id={batch_id}/attempt={attempt}")
+        classified.unpersist()
     return process
 
 
 def start_ingest_stream(spark: SparkSession, source: str, schema, root: str, checkpoint: str,
-                        max_files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Start ingesting Parquet files of ``file_path, line_no, line`` rows arriving in ``source``."""
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+                        max_bytes_per_trigger: int = BATCH_BYTES, available_now: bool = True) -> StreamingQuery:
+    """Start ingesting Parquet files of ``file_path, line_no, line`` rows arriving in ``source``.
+
+    A batch takes as many waiting files as ``max_bytes_per_trigger`` allows, at least one.
+    """
+    stream = (spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes_per_trigger)
               .parquet(source).select("file_path", "line_no", "line"))
     writer = (stream.writeStream.foreachBatch(_write_batch(root))
               .option("checkpointLocation", checkpoint))

@@ -92,6 +92,18 @@ def test_ingest_stream_keeps_every_valid_line_once(spark):
     assert bad == {("f1", 2): "malformed", ("f2", 2): "not an add_event envelope"}
 
 
+def test_waiting_files_share_a_batch_and_folders_get_one_file(spark, tmp_path):
+    line = '{"type":"add_event","data":{"customer_id":"a","type":"login","timestamp":1770000000}}'  # made up for the test
+    rows = [(f"f{i}", 1, line) for i in range(12)]
+    spark.createDataFrame(rows, "file_path string, line_no long, line string").repartition(4).write.parquet(f"{tmp_path}/src/a")
+    q = ingest.start_ingest_stream(spark, f"{tmp_path}/src/*", "file_path string, line_no long, line string",
+                                   f"{tmp_path}/out", f"{tmp_path}/ckpt")
+    q.awaitTermination()
+    q.stop()
+    assert len(list(tmp_path.glob("out/events/**/*.parquet"))) == 1
+    assert ingest.ingested_events(spark, f"{tmp_path}/out").count() == 12
+
+
 def test_arrival_without_job_rows_changes_nothing(spark):
     work = tempfile.mkdtemp(prefix="eventide-stream-", dir="/tmp")
     # Made-up rows of another tenant only, then one row of the job's tenant.
