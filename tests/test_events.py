@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventide.plans import events as jobs
+from eventide.sources import tracked
 from oracle import assert_same, duck
 
 CASES = [
@@ -52,3 +53,13 @@ def test_merged_store_changes_only_ids(spark, sf001, tmp_path):
     assert after.select("customer_id").distinct().join(ids.where("customer_id <> merged_id"), "customer_id").count() == 0
     rest = [c for c in before.columns if c not in ("customer_id", "properties")]
     assert before.select(rest).exceptAll(after.select(rest)).count() == 0
+
+
+def test_tasks_grow_with_the_event_store(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(tracked, "_TASK_ROWS", 20, raising=False)
+    rows = spark.range(600).selectExpr(
+        "id % 300 as event_id", "'EU1' as instance", "'acme' as company", "'a' as customer_id", "'login' as event_type",
+        "timestamp_seconds(id % 300) as event_time", "timestamp_seconds(id) as received_at", "map('k', 'v') as properties")
+    once = tracked.first_deliveries(rows)
+    assert once.rdd.getNumPartitions() >= 30
+    assert once.where("deliveries = 2 and first_received_at = timestamp_seconds(event_id)").count() == 300
