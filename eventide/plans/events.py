@@ -53,9 +53,8 @@ def event_type_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def property_value_profile(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
     """Per event type and property: events carrying it and its most frequent values."""
-    rows = read_table(spark, data_dir, "tracked_events") \
-        .where(F.col("event_type").isNotNull() & F.col("properties").isNotNull())
-    events = first_deliveries(rows)
+    events = first_deliveries(read_table(spark, data_dir, "tracked_events"),
+                              F.col("event_type").isNotNull() & F.col("properties").isNotNull())
     entries = events.select("event_type", F.explode("properties").alias("prop", "value"))
     counts = entries.groupBy("event_type", "prop", "value").agg(F.count(F.lit(1)).alias("n"))
     carrying = counts.groupBy("event_type", "prop").agg(F.sum("n").alias("events_with_prop"))

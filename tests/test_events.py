@@ -63,3 +63,11 @@ def test_tasks_grow_with_the_event_store(spark, monkeypatch, tmp_path):
     once = tracked.first_deliveries(rows)
     assert once.rdd.getNumPartitions() >= 30
     assert once.where("deliveries = 2 and first_received_at = timestamp_seconds(event_id)").count() == 300
+
+
+def test_deliveries_left_out_are_not_the_first(spark):
+    rows = spark.createDataFrame([(1, "EU1", "acme", "a", "login", None, 5, None), (1, "EU1", "acme", "a", "login", None, 9, {"k": "v"})],
+                                 "event_id long, instance string, company string, customer_id string, event_type string, "
+                                 "event_time timestamp, received_at long, properties map<string,string>")
+    got = tracked.first_deliveries(rows, F.col("properties").isNotNull()).first()
+    assert (got["properties"], got["first_received_at"], got["deliveries"]) == ({"k": "v"}, 9, 1)
