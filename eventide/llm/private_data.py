@@ -26,6 +26,8 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 WORD = r"\p{L}{4,}+"
 #: Characters that a match begins with as many of as there are.
 RUNS = (r"[A-Za-z0-9._%+-]", "[0-9]", "[0-9]", None)
+#: Characters that every match holds.
+SIGNS = ("@", ".", "", "+")
 KINDS = ("email", "ip", "card", "phone", "term")
 
 #: Share of an entity's information content that a word may reveal, and in how many different contexts it must do so.
@@ -59,8 +61,8 @@ def _valid(kind: int, value: Column) -> Column:
 def pattern_spans(text: Column) -> Column:
     """Personal data found by pattern: an array of ``kind``, ``start``, ``end``, ``value``."""
     kinds = []
-    for kind, (pattern, run) in enumerate(zip((EMAIL, IP, CARD, PHONE), RUNS)):
-        found = F.filter(matches(text, pattern, run=run), lambda m: _valid(kind, m["value"]))
+    for kind, (pattern, run, sign) in enumerate(zip((EMAIL, IP, CARD, PHONE), RUNS, SIGNS)):
+        found = F.filter(matches(text, pattern, run=run, sign=sign), lambda m: _valid(kind, m["value"]))
         kinds.append(F.transform(found, lambda m: F.struct(
             F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end"), m["value"].alias("value"))))
     return F.concat(*kinds)

@@ -40,12 +40,13 @@ def running(items: Column, state: Column, step: Callable[[Column, Column], tuple
     return F.flatten(F.transform(groups, lambda g: g["out"]))
 
 
-def matches(text: Column, pattern: str, value_group: int = 0, run: str | None = None) -> Column:
+def matches(text: Column, pattern: str, value_group: int = 0, run: str | None = None, sign: str = "") -> Column:
     r"""Leftmost non-overlapping matches: an array of ``start``, ``end``, and ``value`` (a group; 0: the match).
 
     Each step takes the text between two matches and the next match. ``\G`` ties it to the end of the step before, so
     that the text is passed once. If matches begin with as many characters of a class as there are, name the class as
-    ``run``: they are then sought only where such characters begin, not again from each of them.
+    ``run``: they are then sought only where such characters begin, not again from each of them. Name a ``sign`` that
+    every match holds, and texts without it are passed over.
     """
     if run:
         pattern = rf"(?:\G|(?<!{run})){pattern}"
@@ -59,7 +60,8 @@ def matches(text: Column, pattern: str, value_group: int = 0, run: str | None =
         return end, F.struct(start.alias("start"), end.alias("end"), piece["value"].alias("value"))
 
     kind = "struct<start: int, end: int, value: string>"
-    return F.when(text.rlike(pattern), running(pieces, F.lit(0), place, kind)).otherwise(F.expr(f"cast(array() as array<{kind}>)"))
+    there = text.contains(sign) & text.rlike(pattern) if sign else text.rlike(pattern)
+    return F.when(there, running(pieces, F.lit(0), place, kind)).otherwise(F.expr(f"cast(array() as array<{kind}>)"))
 
 
 def apart(spans: Column, others: Column) -> Column:
