@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +53,24 @@ def row_key() -> list:
             F.xxhash64(F.col("text").isNull(), "text").alias("text_key")]
 
 
+@contextmanager
+def small_batches(spark: SparkSession, size: str = "4m"):
+    """Within this block, jobs hand rows to Python in Arrow batches of about ``size``.
+
+    An executor holds a batch several times, in the JVM's direct memory and in the Python worker, for each running task.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, size)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], text_bytes: int = 2_000_000) -> Iterator[pa.RecordBatch]:
     """The same rows in pieces of about ``text_bytes`` of ``text``."""
     for batch in batches:

@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +23,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.common import documents, text_slices, word_pieces
+from eventide.llm.common import documents, small_batches, text_slices, word_pieces
 from eventide.session import new_run_dir
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
-_CACHED_WORDS = 350_000
-#: New words encoded in one call.
-_JOINED = 500
+#: Remembered words; beyond them, the half of them that most slices hold is kept.
+_CACHED_WORDS = 250_000
+#: New words encoded as one text, and such texts encoded in one call.
+_JOINED, _TEXTS = 500, 8
 _BLOCK_IDS = 1 << 18
+#: Bytes of text that are encoded together.
+_SLICE_BYTES = 1_000_000
 _FILE_SCHEMA = ("part int, first_id long, n_ids long, bits int, doc_ids array<long>, ends array<long>, packed binary")
 
 
@@ -71,14 +75,20 @@ class WordEncoder:
         #: A special token never joins with its neighbours, so it can stand between words that are encoded together.
         self.between_id, self.between = special[0] if special else (None, None)
         self.lower = self._encode(["A"])[0].tolist() == self._encode(["a"])[0].tolist()
-        self._forget()
+        self.numbers: dict[str, int] = {}
+        self.ids, self.size, self.used = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def _forget(self) -> None:
-        self.numbers: dict[str, int] = {}
-        self.ids, self.size = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        """Forget all but the words that most slices held."""
+        kept = np.zeros(len(self.size), bool)
+        kept[np.argsort(-self.used, kind="stable")[:_CACHED_WORDS // 2]] = True
+        self.numbers = {w: i for i, w in enumerate(compress(self.numbers, kept.tolist()))}
+        self.ids = self.ids[np.repeat(kept, self.size)]
+        self.size, self.used = self.size[kept], self.used[kept] // 2
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [np.array(e.ids, np.uint32) for i in range(0, len(texts), _TEXTS)
+                for e in self.tokenizer.encode_batch_fast(texts[i:i + _TEXTS], add_special_tokens=False)]
 
     def _remember(self, words: list[str]) -> None:
         """Encode new words, many at once; those that could hold a special token themselves go alone."""
@@ -92,6 +102,7 @@ class WordEncoder:
             found.append(ids[ids != self.between_id])
         self.numbers.update(zip([*alone, *rest], range(len(self.size), len(self.size) + len(words))))
         self.ids, self.size = np.concatenate([self.ids, *found]), np.concatenate([self.size, *size])
+        self.used = np.concatenate([self.used, np.zeros(len(words), np.int64)])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in a row, and the number of ids of each text."""
@@ -109,7 +120,9 @@ class WordEncoder:
         new = [w for w in kinds if w not in self.numbers]
         if new:
             self._remember(new)
-        at = np.array([self.numbers[w] for w in kinds], np.int64)[coded.indices.to_numpy()] if kinds else np.zeros(0, np.int64)
+        at = np.array([self.numbers[w] for w in kinds], np.int64)
+        self.used[at] += 1
+        at = at[coded.indices.to_numpy()]
         n = self.size[at]
         ends = np.concatenate([[0], np.cumsum(n)])
         first = (np.cumsum(self.size) - self.size)[at]
@@ -133,7 +146,7 @@ def _write_blocks(path: str, end_id: int, bits: int):
         from pyspark import TaskContext
 
         part, encoder, first = TaskContext.get().partitionId(), _encoder(path), 0
-        for rows in text_slices(batches):
+        for rows in text_slices(batches, _SLICE_BYTES):
             ids, n = encoder.encode(rows["text"])
             ids = np.insert(ids, np.cumsum(n), end_id)
             ends = np.cumsum(n + 1)
@@ -162,10 +175,11 @@ def write_tokens(docs: DataFrame, out_dir: str, tokenizer_path: str, end_id: int
     from tokenizers import Tokenizer
 
     largest = max(*Tokenizer.from_file(tokenizer_path).get_vocab().values(), end_id)
-    (docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id")
-     .sortWithinPartitions("doc_id", "text")
-     .mapInArrow(_write_blocks(tokenizer_path, end_id, largest.bit_length()), _FILE_SCHEMA)
-     .write.parquet(out_dir))
+    with small_batches(docs.sparkSession):
+        (docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id")
+         .sortWithinPartitions("doc_id", "text")
+         .mapInArrow(_write_blocks(tokenizer_path, end_id, largest.bit_length()), _FILE_SCHEMA)
+         .write.parquet(out_dir))
 
 
 def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
