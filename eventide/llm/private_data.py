@@ -95,7 +95,8 @@ def revealing_terms(texts: DataFrame, found: DataFrame, disclosure: float, conte
     context = F.array_min(F.transform("words", lambda w, i: F.xxhash64(F.slice("words", i + 1, _SHINGLE))))
     least = disclosure * F.log(total / F.col("e.n_entity"))
     together = (texts.join(naming, "text_key").select("entities", _words(outside).alias("words"))
-                .select("entities", context.alias("context"), F.explode(F.array_distinct("words")).alias("term"))
+                .select("entities", "words", context.alias("context"))  # once for a document, not for each of its words
+                .select("entities", "context", F.explode(F.array_distinct("words")).alias("term"))
                 .join(terms, "term").select("term", "n_term", "context", F.explode("entities").alias("e"))
                 .where(F.log(total / F.col("n_term")) >= least - 1e-9)  # else not even a word of every mention would do
                 .groupBy("e", "term", "n_term", "context").agg(F.count("*").alias("n"))

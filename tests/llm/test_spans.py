@@ -78,3 +78,16 @@ def test_long_texts_take_seconds(spark, text):
     start = time.monotonic()
     assert secrets.find_secrets(table).count() == private_data.find_private_data(table).count() == 1
     assert time.monotonic() - start < 90
+
+
+def test_long_texts_that_name_an_entity_take_seconds(spark):
+    """Each text of 10,000 different words is one context; the word that only these texts share is found in all of them."""
+    letters = str.maketrans("0123456789", "abcdefghij")
+    texts = [" ".join(f"{'xyzw'[d]}{i:05d}".translate(letters) for i in range(10_000)) + " quokka ann@example.org" for d in range(4)]  # made up
+    rows = list(enumerate(texts + ["nothing of note"] * 40))
+    start = time.monotonic()
+    got = private_data.find_private_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert time.monotonic() - start < 60
+    word = private_data.KINDS.index("term")
+    assert {r["doc_id"]: [tuple(s) for s in r["spans"] if s["kind"] == word] for r in got} == {
+        i: [(word, t.index("quokka"), t.index("quokka") + 6)] if i < 4 else [] for i, t in rows}
