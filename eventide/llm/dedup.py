@@ -5,8 +5,8 @@ suffixes of a corpus at once doesn't scale, so the work is cut into shards that
 
 1. Each string belongs to the smallest hash among its ``GRAM``-byte grams. Equal strings have equal hashes, so only
    stretches of text whose hash several documents have can repeat; the rest is left out.
-2. Those stretches go to shards by that hash. Each shard sorts its suffixes (Larsson-Sadakane refinement), finds the
-   common prefixes of neighbours (Kasai), and so the smallest ``doc_id`` of every string.
+2. Those stretches go to shards by that hash. Each shard sorts its suffixes (Larsson-Sadakane refinement, as deep as a
+   string is long), compares neighbours, and so finds the smallest ``doc_id`` of every string.
 3. A shard with much text sorts it in blocks, and merges them by binary search of one block's strings in the others'.
 
 What repeats within one task's documents is settled there, so a passage that very many documents share reaches the shards
@@ -17,7 +17,6 @@ cover others nor lose anything.
 from __future__ import annotations
 
 import hashlib
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,6 +32,7 @@ GRAM = 17
 _SLICE_BYTES = 6_000_000
 _SHARD_BYTES = 4_000_000
 _BLOCK_BYTES = 4_000_000
+_HASHED_TOGETHER = 1 << 15
 _ODD = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
 
@@ -46,26 +46,27 @@ def _words(data: np.ndarray, order: str = "<") -> np.ndarray:
     return out[:len(data)]
 
 
-def suffix_array(data: np.ndarray) -> np.ndarray:
-    """Start positions of all suffixes in order.
+def suffix_array(data: np.ndarray, depth: int | None = None) -> np.ndarray:
+    """Start positions of all suffixes in order, or in order of their first ``depth`` bytes at least.
 
     Ranks by the first 8 bytes are refined by the ranks 8, 16, 32 ... positions on; suffixes with a rank of their own
     are left alone.
     """
     n, step = len(data), 8
     head = _words(data, ">")
-    order = np.argsort(head, kind="stable")
-    new = np.concatenate([[True], head[order[1:]] != head[order[:-1]]])
+    order = np.argsort(head)
+    head = head[order]
+    new = np.concatenate([[True], head[1:] != head[:-1]])
     rank = np.empty(n, np.int64)
     slots = np.arange(n)
     rank[order] = np.maximum.accumulate(np.where(new, slots, 0))
     tied = slots[~(new & np.concatenate([new[1:], [True]]))]
-    while len(tied):
+    while len(tied) and step < (depth or n + 8):
         at = order[tied]
         ahead = at + step
         second = np.where(ahead < n, rank[np.minimum(ahead, n - 1)], n - 1 - ahead)  # of two that end, the shorter is first
         key = (rank[at] << 32) | (second + step)
-        by = np.argsort(key, kind="stable")
+        by = np.argsort(key)
         at, key = at[by], key[by]
         order[tied] = at
         new = np.concatenate([[True], key[1:] != key[:-1]])
@@ -75,40 +76,26 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
     return order
 
 
-def common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """Bytes that each suffix in ``order`` shares with the one before it.
-
-    In text order a suffix shares one byte less than the suffix to its left, unless the bytes before it and before its
-    neighbour differ; only those are compared, eight bytes at a time.
-    """
-    n = len(data)
-    before = np.full(n, -1)
-    before[order[1:]] = order[:-1]
-    place = np.arange(n)
-    follows = (place > 0) & (before > 0)
-    follows[follows] = data[place[follows] - 1] == data[before[follows] - 1]
-    head = np.flatnonzero(~follows & (before >= 0))
-    words, shared, live = _words(data), np.zeros(n, np.int64), head
+def common_prefixes(data: np.ndarray, order: np.ndarray, most: int | None = None) -> np.ndarray:
+    """Bytes that each suffix in ``order`` shares with the one before it, counted up to ``most`` or a little further."""
+    n, words = len(data), _words(data)
+    shared = np.zeros(len(order), np.int64)
+    live, a, b = np.arange(1, len(order)), order[1:], order[:-1]
     while len(live):
-        a, b = live + shared[live], before[live] + shared[live]
-        inside = np.maximum(a, b) < n
-        live, a, b = live[inside], a[inside], b[inside]
         differ = words[a] ^ words[b]
         low = (differ & (~differ + np.uint64(1))).astype(np.float64)
         same = np.where(differ == 0, 8, np.log2(np.maximum(low, 1)).astype(np.int64) // 8)
         shared[live] += np.minimum(same, n - np.maximum(a, b))
-        live = live[same == 8]
-    start = np.maximum.accumulate(np.where(follows, 0, place))
-    return np.maximum(shared[start] - (place - start), 0)[order]
+        on = (same == 8) & (np.maximum(a, b) + 8 < n) & (shared[live] < (most or n))
+        live, a, b = live[on], a[on] + 8, b[on] + 8
+    return shared
 
 
 def _string_owners(data: np.ndarray, valid: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Positions of ``valid`` strings in suffix order, a number for each different string, and its smallest document."""
-    order = suffix_array(data)
-    kind = np.cumsum(common_prefixes(data, order) < LENGTH)
-    kept = valid[order]
-    at, kind = order[kept], kind[kept]
-    first = np.concatenate([[True], kind[1:] != kind[:-1]]) if len(kind) else np.zeros(0, bool)
+    order = suffix_array(data, LENGTH)
+    at = order[valid[order]]
+    first = common_prefixes(data, at, LENGTH) < LENGTH
     starts = np.flatnonzero(first)
     return at, np.cumsum(first) - 1, np.minimum.reduceat(docs[at], starts) if len(starts) else docs[:0]
 
@@ -136,30 +123,36 @@ def smallest_documents(blocks: list[tuple[np.ndarray, np.ndarray, np.ndarray]])
     return out
 
 
+def _least_hashes(data: np.ndarray) -> np.ndarray:
+    """The smallest hash among the grams of the string at each position; a stretch that fits the processor's cache at a time."""
+    out = np.empty(len(data), np.uint64)
+    for start in range(0, len(data), _HASHED_TOGETHER):
+        size = min(_HASHED_TOGETHER, len(data) - start)
+        w = _words(np.concatenate([data[start:start + size + LENGTH], np.zeros(GRAM, np.uint8)]))
+        n = len(w) - GRAM
+        least = (w[:n] * _ODD[0]) ^ (w[8:n + 8] * _ODD[1] >> np.uint64(7)) ^ (w[GRAM - 8:n + GRAM - 8] * _ODD[2])
+        least = (least ^ (least >> np.uint64(32))) * _ODD[1]
+        width, wide = LENGTH - GRAM + 1, 1
+        while wide < width:
+            step = min(wide, width - wide)
+            least[:-step] = np.minimum(least[:-step], least[step:])
+            wide += step
+        out[start:start + size] = least[:size]
+    return out
+
+
 def _runs(data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of neighbouring strings with one smallest gram hash, in pieces of text of the given sizes.
 
     Returns the hash, piece, first position in ``data`` and number of strings of each run.
     """
-    w = _words(data)
-    tail = lambda k: np.concatenate([w[k:], np.zeros(min(k, len(w)), np.uint64)])
-    least = (w * _ODD[0]) ^ (tail(8) * _ODD[1] >> np.uint64(7)) ^ (tail(GRAM - 8) * _ODD[2])
-    least = (least ^ (least >> np.uint64(32))) * _ODD[1]
-    width, wide = LENGTH - GRAM + 1, 1
-    while wide < width:
-        step = min(wide, width - wide)
-        least[:-step or None] = np.minimum(least[:-step], least[step:])
-        wide += step
-    ends = np.cumsum(sizes)
-    piece = np.repeat(np.arange(len(sizes)), sizes)
-    place = np.arange(len(data))
-    ok = place + LENGTH <= ends[piece] if len(data) else np.zeros(0, bool)
-    at = place[ok]
+    rest = np.minimum(sizes, LENGTH - 1)  # no string starts in a piece's last bytes
+    at = np.flatnonzero(np.repeat(np.tile([True, False], len(sizes)), np.column_stack([sizes - rest, rest]).ravel()))
     if not len(at):
         return np.zeros(0, np.uint64), at, at, at
-    key, piece = least[ok], piece[ok]
-    first = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (piece[1:] != piece[:-1])]))
-    return key[first], piece[first], at[first], np.diff(np.concatenate([first, [len(at)]]))
+    key = _least_hashes(data)[at]
+    first = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (np.diff(at) > 1)]))
+    return key[first], np.searchsorted(np.cumsum(sizes), at[first], "right"), at[first], np.diff(np.concatenate([first, [len(at)]]))
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
@@ -226,7 +219,7 @@ def _shared_runs(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"doc_id": docs, "range": ranges})
 
 
-_PIECES = "shard long, docs array<long>, keys array<long>, starts array<long>, sizes array<long>, bytes binary"
+_PIECES = "shard long, docs array<long>, keys array<long>, starts array<int>, sizes array<int>, bytes binary"
 
 
 def _cut_pieces(shards: int):
@@ -235,6 +228,7 @@ def _cut_pieces(shards: int):
     Of equal runs in a slice only those of the smallest document go; the others are covered, and are passed on as such.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd", compression_level=7)
         for rows, data, sizes in _texts(batches):
             starts_of = np.cumsum(sizes) - sizes
             ranges = rows["ranges"]
@@ -264,19 +258,21 @@ def _cut_pieces(shards: int):
             shard = np.where(covered, -1 - docs % shards, (key % np.uint64(shards)).astype(np.int64))
             pieces[covered] = b""
             order = np.argsort(shard, kind="stable")
-            batch = _by_shard(shard, [docs, texts, first - starts_of[text_of[at]], size], ["docs", "keys", "starts", "sizes"])
+            start = (first - starts_of[text_of[at]]).astype(np.int32)
+            batch = _by_shard(shard, [docs, texts, start, size.astype(np.int32)], ["docs", "keys", "starts", "sizes"])
             ends, sent = batch["docs"].offsets.to_pylist(), pieces[order]
-            joined = [zlib.compress(b"".join(sent[a:b]), 6) for a, b in zip(ends, ends[1:])]
+            joined = [codec.compress(b"".join(sent[a:b]), asbytes=True) for a, b in zip(ends, ends[1:])]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(joined, pa.binary())], [*batch.schema.names, "bytes"])
     return cut
 
 
 def _covered(rows: pd.DataFrame) -> pd.DataFrame:
     """Ranges of bytes that a smaller document covers: ``doc_id``, ``text_key``, ``range``."""
-    docs, keys, starts, sizes = (np.concatenate(rows[c].tolist()) for c in ("docs", "keys", "starts", "sizes"))
+    docs, keys, starts, sizes = (np.concatenate(rows[c].tolist()).astype(np.int64) for c in ("docs", "keys", "starts", "sizes"))
     if rows["shard"].iloc[0] < 0:
         return pd.DataFrame({"doc_id": docs, "text_key": keys, "range": starts << 32 | sizes})
-    raw, ends = b"".join(zlib.decompress(b) for b in rows["bytes"]), np.cumsum(sizes).tolist()
+    codec, ends = pa.Codec("zstd"), np.cumsum(sizes).tolist()
+    raw = b"".join(codec.decompress(b, int(s.sum()), asbytes=True) for b, s in zip(rows["bytes"], rows["sizes"]))
     pieces = [raw[a:b] for a, b in zip([0, *ends], ends)]
     firsts: dict[bytes, int] = {}
     for i, (p, d) in enumerate(zip(pieces, docs.tolist())):
