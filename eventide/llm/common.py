@@ -81,29 +81,35 @@ def text_slices(batches: Iterator[pa.RecordBatch], text_bytes: int = 2_000_000)
                 yield batch.slice(a, b - a)
 
 
-def word_pieces(texts: pa.Array, spaces: bytes = b" ", marks: bytes = b"", lower: bool = False) -> tuple[pa.Array, np.ndarray]:
+def word_pieces(texts: pa.Array, spaces: bytes = b" ", marks: bytes = b"", table: bytes | None = None,
+                accented: bool = False) -> tuple[pa.Array, np.ndarray]:
     """``texts`` cut before every one of ``spaces`` that follows a visible character, and the number of pieces of each.
 
     Common tokenizers never join what stands on both sides of such a cut, so a text's tokens are those of its pieces,
     of which a corpus has far fewer different ones. With ``marks``, there is also a cut before each of these
-    that follows an ASCII letter or digit. ``lower`` turns A-Z into a-z. Empty texts have no pieces; nulls count as empty.
+    that follows an ASCII letter or digit, and with ``accented`` also where it follows a letter from U+00C0 to U+00FF.
+    ``table`` replaces bytes first, as in ``bytes.translate``. Empty texts have no pieces; nulls count as empty.
     """
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     _, offsets, data = texts.buffers()
     ends = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
     raw = np.frombuffer(data, np.uint8)[ends[0]:ends[-1]] if data else np.zeros(0, np.uint8)
     ends = ends - ends[0]
-    if lower:
-        raw = raw + np.uint8(32) * ((raw >= 65) & (raw <= 90))
+    if table:
+        raw = np.frombuffer(raw.tobytes().translate(table), np.uint8)
     kind = np.zeros(256, np.uint8)
     kind[0x21:0x7F] = 1
     kind[[c for c in range(128) if chr(c).isalnum()]] = 3
     before = np.concatenate([[0], kind[raw[:-1]]]) if len(raw) else np.zeros(0, np.uint8)
     # No two-byte character from U+00C0 on is white space.
     before[2:] |= (raw[1:-1] >= 0x80) & (raw[:-2] >= 0xC3) & (raw[:-2] < 0xE0)
-    cut = (before > 0) & np.isin(raw, np.frombuffer(spaces, np.uint8))
-    if marks:
-        cut |= (before == 3) & np.isin(raw, np.frombuffer(marks, np.uint8))
+    if accented:
+        before[2:] |= np.uint8(3) * ((raw[:-2] == 0xC3) & (raw[1:-1] != 0x97) & (raw[1:-1] != 0xB7))  # not the signs for times and divided
+    # A cut needs one of these bits before a space, both before a mark.
+    needed = np.full(256, 4, np.uint8)
+    needed[list(marks)] = 3
+    needed[list(spaces)] = 1
+    cut = before >= needed[raw]
     cut[ends[:-1][np.diff(ends) > 0]] = True
     starts = np.flatnonzero(cut)
     places = np.concatenate([starts, [len(raw)]])

@@ -16,6 +16,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from itertools import compress
+from string import ascii_lowercase, ascii_uppercase, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -74,7 +75,12 @@ class WordEncoder:
         special = [(i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special]
         #: A special token never joins with its neighbours, so it can stand between words that are encoded together.
         self.between_id, self.between = special[0] if special else (None, None)
-        self.lower = self._encode(["A"])[0].tolist() == self._encode(["a"])[0].tolist()
+        lower = self._encode(["A"])[0].tolist() == self._encode(["a"])[0].tolist()
+        #: Line ends become spaces and, where case doesn't matter, A-Z small letters. This only makes more words equal.
+        self.table = bytes.maketrans(b"\n" + (ascii_uppercase.encode() if lower else b""), b" " + (ascii_lowercase.encode() if lower else b""))
+        split = self.tokenizer.pre_tokenizer.pre_tokenize_str if self.by_word and self.tokenizer.pre_tokenizer else None
+        #: Characters that never belong to the word before them.
+        self.marks = "".join(c for c in punctuation if split and split(f"a{c}a")[0][0] == "a").encode()
         self.numbers: dict[str, int] = {}
         self.ids, self.size, self.used = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
@@ -110,17 +116,20 @@ class WordEncoder:
         if not self.by_word:
             found = self._encode(texts.to_pylist())
             return np.concatenate([np.zeros(0, np.uint32), *found]), np.array([len(x) for x in found], np.int64)
-        # Where case doesn't matter, this only makes more words equal. Special tokens must stay as they are.
-        lower = self.lower and not pc.any(pc.match_substring(texts, (self.between or "")[:2])).as_py()
-        words, n_words = word_pieces(texts, b" \n", b".,;:!?", lower)
+        if pc.any(pc.match_substring(texts, (self.between or "")[:2])).as_py():  # special tokens must stay as they are
+            words, n_words = word_pieces(texts, b" \n", b".,;:!?")
+        else:
+            words, n_words = word_pieces(texts, b" \n", self.marks, self.table, accented=True)
         coded = words.dictionary_encode()
-        kinds = coded.dictionary.to_pylist()
+        kinds = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.numbers) > _CACHED_WORDS:
             self._forget()
-        new = [w for w in kinds if w not in self.numbers]
+        found = list(map(self.numbers.get, kinds))
+        new = [w for w, number in zip(kinds, found) if number is None]
         if new:
             self._remember(new)
-        at = np.array([self.numbers[w] for w in kinds], np.int64)
+            found = map(self.numbers.get, kinds)
+        at = np.fromiter(found, np.int64, len(kinds))
         self.used[at] += 1
         at = at[coded.indices.to_numpy()]
         n = self.size[at]
