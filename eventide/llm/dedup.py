@@ -228,7 +228,7 @@ def _cut_pieces(shards: int):
     Of equal runs in a slice only those of the smallest document go; the others are covered, and are passed on as such.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = pa.Codec("zstd", compression_level=7)
+        codec = pa.Codec("zstd", compression_level=5)
         for rows, data, sizes in _texts(batches):
             starts_of = np.cumsum(sizes) - sizes
             ranges = rows["ranges"]
