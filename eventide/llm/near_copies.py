@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.common import documents, with_size
+from eventide.llm.common import documents, small_batches, with_size
 from eventide.llm.toxicity import split_words
 from eventide.session import cut_lineage
 
@@ -152,8 +152,9 @@ def similar_texts(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     Rows have ``text_key``, ``group`` (a text key it is connected with, or its own) and ``n_links``; a text may have several.
     """
     texts = docs.where(F.col("text").isNotNull()).select(F.xxhash64("text").alias("text_key"), "text")
-    labels = cut_lineage(texts.mapInArrow(_nodes(prefix_length(similarity)), "text_key long, size long, nodes array<long>")
-                         .dropDuplicates(["text_key"]))
+    with small_batches(docs.sparkSession):
+        labels = cut_lineage(texts.mapInArrow(_nodes(prefix_length(similarity)), "text_key long, size long, nodes array<long>")
+                             .dropDuplicates(["text_key"]))
     places = labels.select("text_key", F.explode("nodes").alias("node"))
     shared = places.groupBy("node").agg(F.min("text_key").alias("first"), F.count("*").alias("n")).where("n > 1").select("node", "first")
     meets = places.join(shared, "node").where("text_key <> first").select(F.col("text_key").alias("a"), F.col("first").alias("b"))
@@ -169,8 +170,9 @@ def similar_texts(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
                      F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"), "block"))
     wanted = with_size(near.select("text_key"))
     sets = texts.join(wanted, "text_key").dropDuplicates(["text_key"]).mapInArrow(_sets, "text_key long, shingles array<long>")
-    return cut_lineage(dealt.join(sets, "text_key").groupBy("task", "low", "high")
-                       .applyInArrow(_compare_blocks(similarity), "text_key long, group long, n_links long"))
+    with small_batches(docs.sparkSession):
+        return cut_lineage(dealt.join(sets, "text_key").groupBy("task", "low", "high")
+                           .applyInArrow(_compare_blocks(similarity), "text_key long, group long, n_links long"))
 
 
 def components(links: DataFrame) -> DataFrame:

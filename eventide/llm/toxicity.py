@@ -11,7 +11,6 @@ Null and empty texts have no words and get the score of a text without toxic wor
 from __future__ import annotations
 
 import re
-from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.common import documents
+from eventide.llm.common import documents, text_slices
 from eventide.session import read_table
 
 #: Labelled documents to learn from, chosen by a hash of their id.
@@ -30,8 +29,8 @@ TRAINING_DOCUMENTS = 3000
 _PIECE = 128
 _TRAINING_SLICE = 200
 _STEPS = 40
-_CACHED_WORDS = 200_000
-_SLICE_ROWS = 500
+#: Bytes of text that are scored together.
+_SLICE_BYTES = 500_000
 _NO_WORD = r"[^\pL\pN]"
 _SPACED_WORD = re.compile("[^ ]+")
 
@@ -47,9 +46,14 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(there), np.bincount(owner[there.to_numpy(zero_copy_only=False)], minlength=len(n))
 
 
-def word_features(word: str) -> list[str]:
-    """The form of a word, its beginnings and its ending."""
-    return ["=" + word, *("<" + word[:k] for k in (3, 4, 5, 6) if len(word) > k), ">" + word[-3:]]
+def word_features(words: pa.Array) -> list[pa.Array]:
+    """The form of each word, its beginnings (null for those as long as the word) and its ending."""
+    def marked(sign: str, parts: pa.Array) -> pa.Array:
+        return pc.binary_join_element_wise(pa.scalar(sign, words.type), parts, pa.scalar("", words.type))
+
+    size = pc.utf8_length(words)
+    starts = [pc.if_else(pc.greater(size, k), marked("<", pc.utf8_slice_codeunits(words, 0, k)), None) for k in (3, 4, 5, 6)]
+    return [marked("=", words), *starts, marked(">", pc.utf8_slice_codeunits(words, -3))]
 
 
 def _log_sum(a, b):
@@ -110,25 +114,32 @@ def marginals(emission: np.ndarray, n_words: np.ndarray, trans: np.ndarray) -> t
 class ToxicityModel:
     """Learned weights: of word features, of tag pairs, and of the document score."""
 
-    weights: dict[str, float]
+    features: pa.Array
+    feature_weights: np.ndarray
     bias: float
     trans: np.ndarray
     document: np.ndarray
 
-    def emissions(self, words: list[str], cache: dict[str, float]) -> np.ndarray:
-        if len(cache) > _CACHED_WORDS:
-            cache.clear()
-        get = self.weights.get
-        for w in words:
-            if w not in cache:
-                cache[w] = self.bias + sum(get(f, 0.0) for f in word_features(w))
-        return np.array([cache[w] for w in words], float)
-
-    def tag(self, texts: pa.Array, cache: dict[str, float]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Document scores, word marginals, and the number of words of each text."""
+    @property
+    def weights(self) -> dict[str, float]:
+        """The weight of each feature that has one."""
+        return dict(zip(self.features.to_pylist(), self.feature_weights.tolist()))
+
+    def emissions(self, words: pa.Array) -> np.ndarray:
+        """Each word's own log odds of the toxic tag."""
+        weights = np.append(self.feature_weights, 0.0)
+        parts = word_features(words)
+        at = pc.fill_null(pc.index_in(pa.concat_arrays(parts), value_set=self.features), len(self.features))
+        return self.bias + weights[at.to_numpy()].reshape(len(parts), -1).sum(axis=0)
+
+    def tag(self, texts: pa.Array, cache: dict[str, float] | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Document scores, word marginals, and the number of words of each text.
+
+        ``cache`` is accepted for callers that pass one; no words are remembered.
+        """
         words, n_words = split_words(texts)
         coded = words.dictionary_encode()
-        emission = self.emissions(coded.dictionary.to_pylist(), cache)
+        emission = self.emissions(coded.dictionary)
         p, _ = marginals(emission[coded.indices.to_numpy()] if len(words) else np.zeros(0), n_words, self.trans)
         return _odds_to_share(document_features(p, n_words) @ self.document), p, n_words
 
@@ -186,18 +197,15 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     toxic = np.asarray(toxic, float)
     if not len(toxic) or toxic.min() == toxic.max():
         mean = (toxic.sum() + 0.1) / (len(toxic) + 1)
-        return ToxicityModel({}, 0.0, np.zeros((2, 2)), np.array([np.log(mean / (1 - mean)), 0.0, 0.0]))
+        return ToxicityModel(pa.array([], pa.large_string()), np.zeros(0), 0.0, np.zeros((2, 2)), np.array([np.log(mean / (1 - mean)), 0.0, 0.0]))
     words, n_words = split_words(texts)
     coded = words.dictionary_encode()
     at, owner = coded.indices.to_numpy(), np.repeat(np.arange(len(n_words)), n_words)
-    numbers: dict[str, int] = {}
-    feature, count = array("q"), array("q")
-    for word in coded.dictionary.to_pylist():
-        found = word_features(word)
-        count.append(len(found))
-        feature.extend(numbers.setdefault(f, len(numbers)) for f in found)
-    feature, count = np.array(feature), np.array(count)
-    n_forms, n_features = len(count), len(numbers)
+    parts = word_features(coded.dictionary)
+    numbered = pa.concat_arrays(parts).dictionary_encode()
+    names, n_forms, n_features = numbered.dictionary, len(coded.dictionary), len(numbered.dictionary)
+    feature = pc.fill_null(numbered.indices, -1).to_numpy().reshape(len(parts), n_forms).T  # a row for each form
+    count, feature = (feature >= 0).sum(axis=1), feature[feature >= 0].astype(np.int64)
     form, first = np.repeat(np.arange(n_forms), count), np.r_[0, np.cumsum(count)]
 
     telling = _telling(*_held_by(at, n_words, toxic, first, feature, n_features), toxic.mean())
@@ -229,9 +237,8 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
         speed_bias += miss.sum() ** 2
         bias += 0.3 * miss.sum() / np.sqrt(speed_bias + 1e-3)
     document = _logistic(document_features(marginals(emissions(), n_words, trans)[0], n_words), toxic)
-    names = np.array(list(numbers), object)
     kept = np.abs(weights) > 0.02
-    return ToxicityModel(dict(zip(names[kept], weights[kept].tolist())), float(bias), trans, document)
+    return ToxicityModel(names.filter(pa.array(kept)), weights[kept], float(bias), trans, document)
 
 
 def held_out(doc_id):
@@ -260,20 +267,17 @@ def word_spans(text: str, places: list[int]) -> list[list[int]]:
 def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id``, ``score`` and ``spans``: start and end (code points) of the words tagged toxic."""
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache: dict[str, float] = {}
-        for batch in batches:
-            for start in range(0, batch.num_rows, _SLICE_ROWS):
-                part = batch.slice(start, _SLICE_ROWS)
-                score, p, n_words = model.tag(part["text"], cache)
-                hits, ends = np.flatnonzero(p >= 0.5), np.cumsum(n_words)
-                spans = [[] for _ in range(part.num_rows)]
-                owners = np.searchsorted(ends, hits, side="right")
-                for d in np.unique(owners).tolist():
-                    places = hits[owners == d] - (ends[d] - n_words[d])
-                    spans[d] = word_spans(part["text"][d].as_py(), places.tolist())
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"].cast(pa.int64()), pa.array(score), pa.array(spans, pa.list_(pa.list_(pa.int32())))],
-                    ["doc_id", "score", "spans"])
+        for part in text_slices(batches, _SLICE_BYTES):
+            score, p, n_words = model.tag(part["text"])
+            hits, ends = np.flatnonzero(p >= 0.5), np.cumsum(n_words)
+            spans = [[] for _ in range(part.num_rows)]
+            owners = np.searchsorted(ends, hits, side="right")
+            for d in np.unique(owners).tolist():
+                places = hits[owners == d] - (ends[d] - n_words[d])
+                spans[d] = word_spans(part["text"][d].as_py(), places.tolist())
+            yield pa.RecordBatch.from_arrays(
+                [part["doc_id"].cast(pa.int64()), pa.array(score), pa.array(spans, pa.list_(pa.list_(pa.int32())))],
+                ["doc_id", "score", "spans"])
             pa.default_memory_pool().release_unused()
     return docs.select("doc_id", "text").mapInArrow(scored, "doc_id long, score double, spans array<array<int>>")
 
@@ -281,11 +285,8 @@ def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """``docs``, all columns, without the documents that score ``threshold`` or more."""
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache: dict[str, float] = {}
-        for batch in batches:
-            for start in range(0, batch.num_rows, _SLICE_ROWS):
-                part = batch.slice(start, _SLICE_ROWS)
-                yield part.filter(pa.array(model.tag(part["text"], cache)[0] < threshold))
+        for part in text_slices(batches, _SLICE_BYTES):
+            yield part.filter(pa.array(model.tag(part["text"])[0] < threshold))
             pa.default_memory_pool().release_unused()
     return docs.mapInArrow(kept, docs.schema)
 

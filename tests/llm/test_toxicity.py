@@ -1,6 +1,7 @@
 """Toxic spans: the chain's probabilities against all taggings, where spans lie, and which labels are learned from."""
 
 import itertools
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -50,6 +51,39 @@ def test_a_long_text_is_one_chain():
     assert np.allclose(p[1000:], 0.5)
 
 
+def test_a_word_weighs_what_its_features_weigh(model):
+    words = ["a", "abc", "abcd", "É😀é", "İstanbul", *BAD, BAD[0][:5], "x" + BAD[1]]
+    expected = []
+    for w in words:
+        features = ["=" + w, *("<" + w[:k] for k in (3, 4, 5, 6) if len(w) > k), ">" + w[-3:]]
+        expected.append(model.bias + sum(model.weights.get(f, 0.0) for f in features))
+    assert len(set(expected)) > 3 and np.allclose(model.emissions(pa.array(words, pa.large_string())), expected)
+
+
+def test_scoring_remembers_no_words(model):
+    """Memory is that of one slice of texts, however many different words came before."""
+    def rows(k):
+        return pa.RecordBatch.from_pydict({"text": pa.array([" ".join(f"w{k}x{i}" for i in range(10_000))])})
+
+    class Table:
+        schema = "text string"
+
+        def mapInArrow(self, f, schema):
+            return f
+
+    kept = toxicity.without_toxic(Table(), model)
+
+    def most(n):
+        tracemalloc.start()
+        assert sum(1 for _ in kept(rows(k) for k in range(n))) == n
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return peak
+
+    most(1)
+    assert most(12) < 1.5 * most(1)
+
+
 def test_spans_are_the_tagged_words(spark, model):
     texts = ["", None, f"É😀, {BAD[0]}! you-{BAD[1].upper()}", "abc " * 5000 + BAD[2] + " you " + BAD[0], "İİ ǅ _ " + BAD[1]]
     rows = spark.createDataFrame([*enumerate(texts), (2, texts[2])], "doc_id long, text string").withColumn("score", F.lit("own"))
